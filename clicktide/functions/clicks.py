@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clicktide.functions.text import literal_pattern
+
 # The smallest and largest epoch milliseconds accepted as click times:
 # 0001-01-01T00:00:00.000Z and 9999-12-31T23:59:59.999Z.
 MIN_TS_MS = -62135596800000
@@ -38,7 +40,15 @@ def line_fields(text: Column) -> Column:
 
     An empty line has one (empty) field.
     """
-    return F.split(F.rtrim(text, F.lit(FIELD_SEP)), "\\Q,\\E", -1)
+    return F.split(F.rtrim(text, F.lit(FIELD_SEP)), literal_pattern(FIELD_SEP), -1)
+
+
+def leading_fields(text: Column) -> Column:
+    """Fields 0 to 4 of a valid click line, plus the unsplit rest as a sixth element.
+
+    The split stops after the fifth separator, so long trailing extras are not cut up.
+    """
+    return F.split(text, literal_pattern(FIELD_SEP), len(CLICK_FIELDS) + 1)
 
 
 def field(fields: Column, i: int) -> Column:
@@ -46,24 +56,48 @@ def field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
-def parse_ts(ts_text: Column) -> Column:
+def ts_text(text: Column) -> Column:
+    """Field 0: everything before the first ','."""
+    return F.substring_index(text, FIELD_SEP, 1)
+
+
+def has_five_fields(text: Column) -> Column:
+    """True when at least five fields remain after dropping trailing empty fields, i.e. the
+    line without its trailing separators still holds four separators."""
+    return F.rtrim(text, F.lit(FIELD_SEP)).rlike("^(?:[^,]*,){4}")
+
+
+def parse_ts(ts_field: Column) -> Column:
     """Epoch milliseconds of field 0, or null when it breaks the rules."""
-    as_long = ts_text.try_cast("long")
-    ok = (ts_text.rlike(TS_PATTERN) & as_long.isNotNull()
-          & (as_long >= F.lit(MIN_TS_MS)) & (as_long <= F.lit(MAX_TS_MS)))
-    return F.when(ok, as_long)
+    as_long = F.when(ts_field.rlike(TS_PATTERN), ts_field.try_cast("long"))
+    return F.when(as_long.between(F.lit(MIN_TS_MS), F.lit(MAX_TS_MS)), as_long)
+
+
+# A line whose first field is an optional sign and digits and which keeps at least five fields
+# once trailing empty fields are dropped.
+VALID_SHAPE = r"^[+-]?[0-9]+(?:,[^,]*){4}"
+
+
+def is_valid_click(value: Column) -> Column:
+    """True exactly when ``reject_reason`` is null, as one cheap filter expression."""
+    text = payload_text(value)
+    ts = ts_text(text).try_cast("long")
+    return (value.isNotNull() & F.is_valid_utf8(value)
+            & F.rtrim(text, F.lit(FIELD_SEP)).rlike(VALID_SHAPE)
+            & F.coalesce(ts.between(F.lit(MIN_TS_MS), F.lit(MAX_TS_MS)), F.lit(False)))
 
 
-def reject_reason(value: Column, fields: Column, ts_ms: Column) -> Column:
+def reject_reason(value: Column) -> Column:
     """First broken rule of a payload, or null for a valid click line.
 
-    ``fields`` and ``ts_ms`` are the results of ``line_fields`` and ``parse_ts`` on the same
-    payload, passed in so that callers compute them once.
+    Written without splitting the line, so that a filter on it stays cheap when Catalyst
+    pushes it below the projection that extracts the fields.
     """
+    text = payload_text(value)
     return (F.when(value.isNull(), F.lit("null"))
             .when(~F.is_valid_utf8(value), F.lit("encoding"))
-            .when(F.size(fields) < F.lit(5), F.lit("fields"))
-            .when(ts_ms.isNull(), F.lit("ts")))
+            .when(~has_five_fields(text), F.lit("fields"))
+            .when(parse_ts(ts_text(text)).isNull(), F.lit("ts")))
 
 
 def has_line_break_or_sep(text: Column) -> Column:

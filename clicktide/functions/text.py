@@ -19,9 +19,14 @@ SPACE = " "
 TAB = "\t"
 
 
-def _literal_pattern(sep: str) -> str:
-    # Java regex quoting: the separator is matched literally.
-    return "\\Q" + sep + "\\E"
+# Characters with a meaning in Java regular expressions.
+_REGEX_META = ".$|()[{^?*+\\"
+
+
+def literal_pattern(sep: str) -> str:
+    """A one-character regex matching ``sep`` literally, in a form that Java's
+    ``String.split`` handles on its fast path (no regex compiled per row)."""
+    return "\\" + sep if sep in _REGEX_META else sep
 
 
 def split_tokens(line: Column, sep: str = SPACE) -> Column:
@@ -32,7 +37,7 @@ def split_tokens(line: Column, sep: str = SPACE) -> Column:
     return (F.when(line.isNull(), F.lit(None).cast("array<string>"))
             .when(line == F.lit(""), F.array(F.lit("")))
             .when(trimmed == F.lit(""), F.array().cast("array<string>"))
-            .otherwise(F.split(trimmed, _literal_pattern(sep), -1)))
+            .otherwise(F.split(trimmed, literal_pattern(sep), -1)))
 
 
 def token_count(line: Column, sep: str = SPACE) -> Column:

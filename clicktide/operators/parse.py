@@ -22,38 +22,47 @@ CLICK_COLUMNS = ("ts_ms", "area", "city", "user_id", "ad_id")
 def classify_records(records: DataFrame) -> DataFrame:
     """Add ``arrival_ms``, the parsed click fields and ``reason`` (null when valid).
 
-    ``records`` has the topic connector schema (at least value and timestamp).
+    ``records`` has the topic connector schema (at least value and timestamp).  Field values
+    are only meaningful where ``reason`` is null.
     """
     text = rules.payload_text(F.col("value"))
-    fields = rules.line_fields(text)
-    ts_ms = rules.parse_ts(rules.field(fields, 0))
-    return (records
-            .withColumn("_fields", fields)
-            .withColumn("_ts_ms", ts_ms)
-            .select(
-                "*",
-                epoch_ms(F.col("timestamp")).alias("arrival_ms"),
-                F.col("_ts_ms").alias("ts_ms"),
-                rules.field(F.col("_fields"), 1).alias("area"),
-                rules.field(F.col("_fields"), 2).alias("city"),
-                rules.field(F.col("_fields"), 3).alias("user_id"),
-                rules.field(F.col("_fields"), 4).alias("ad_id"),
-                rules.reject_reason(F.col("value"), F.col("_fields"), F.col("_ts_ms"))
-                .alias("reason"))
-            .drop("_fields", "_ts_ms"))
-
-
-def typed_clicks(records: DataFrame, keys: Sequence[str] = RECORD_KEYS,
-                 dedupe: bool = True) -> DataFrame:
+    fields = rules.leading_fields(text)
+    return records.select(
+        "*",
+        epoch_ms(F.col("timestamp")).alias("arrival_ms"),
+        rules.parse_ts(rules.ts_text(text)).alias("ts_ms"),
+        rules.field(fields, 1).alias("area"),
+        rules.field(fields, 2).alias("city"),
+        rules.field(fields, 3).alias("user_id"),
+        rules.field(fields, 4).alias("ad_id"),
+        rules.reject_reason(F.col("value")).alias("reason"))
+
+
+def typed_clicks(records: DataFrame, columns: Sequence[str] | None = None,
+                 keys: Sequence[str] = RECORD_KEYS, dedupe: bool = True) -> DataFrame:
     """Valid clicks, one row per distinct record.
 
-    Columns: the record keys, ``arrival_ms`` (record timestamp in epoch ms), ``ts_ms`` (event
-    time), ``area``, ``city``, ``user_id``, ``ad_id``.  Invalid records are filtered before the
-    identity shuffle, and only the columns a caller keeps reach that shuffle.
+    ``columns`` picks from ``arrival_ms`` (record timestamp in epoch ms), ``ts_ms`` (event
+    time), ``area``, ``city``, ``user_id`` and ``ad_id`` (default: all); the record keys are
+    always kept.  Invalid records are filtered in the scan's codegen stage with one cheap
+    predicate, and only the requested columns reach the identity shuffle.
     """
-    valid = (classify_records(records)
-             .where(F.col("reason").isNull())
-             .select(*keys, "arrival_ms", *CLICK_COLUMNS))
+    wanted = list(columns) if columns is not None else ["arrival_ms", *CLICK_COLUMNS]
+    unknown = set(wanted) - {"arrival_ms", *CLICK_COLUMNS}
+    if unknown:
+        raise ValueError(f"unknown click columns {sorted(unknown)}")
+    text = rules.payload_text(F.col("value"))
+    fields = rules.leading_fields(text)
+    exprs = {
+        "arrival_ms": epoch_ms(F.col("timestamp")),
+        "ts_ms": rules.ts_text(text).try_cast("long"),
+        "area": rules.field(fields, 1),
+        "city": rules.field(fields, 2),
+        "user_id": rules.field(fields, 3),
+        "ad_id": rules.field(fields, 4),
+    }
+    valid = (records.where(rules.is_valid_click(F.col("value")))
+             .select(*keys, *[exprs[c].alias(c) for c in wanted]))
     return distinct_records(valid, keys) if dedupe else valid
 
 

@@ -82,7 +82,8 @@ def kafka_payload_extract(spark: SparkSession, base: str) -> DataFrame:
 
 def click_totals_of(records: DataFrame) -> DataFrame:
     """Clicks per (day DATE, area, ad_id): the full state behind the top-ads ranking."""
-    clicks = typed_clicks(records).select(_day("ts_ms").alias("day"), "area", "ad_id")
+    clicks = typed_clicks(records, ["ts_ms", "area", "ad_id"]).select(
+        _day("ts_ms").alias("day"), "area", "ad_id")
     return clicks.groupBy("day", "area", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
 
 
@@ -121,7 +122,7 @@ def top_ads_printed(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
 
 
 def top_ads_per_day_of(records: DataFrame, k: int = 10) -> DataFrame:
-    clicks = typed_clicks(records).select(_day("ts_ms").alias("day"), "ad_id")
+    clicks = typed_clicks(records, ["ts_ms", "ad_id"]).select(_day("ts_ms").alias("day"), "ad_id")
     per_ad = clicks.groupBy("day", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
     day_total = F.sum("clicks").over(Window.partitionBy("day"))
     shared = per_ad.withColumn("share", F.col("clicks") / day_total)
@@ -153,7 +154,8 @@ def clicks_per_area_day(spark: SparkSession, base: str) -> DataFrame:
 
 def clicks_per_city_day(spark: SparkSession, base: str) -> DataFrame:
     """Daily clicks per area and city with the city's share of its area's clicks."""
-    clicks = typed_clicks(ad_log(spark, base)).select(_day("ts_ms").alias("day"), "area", "city")
+    clicks = typed_clicks(ad_log(spark, base), ["ts_ms", "area", "city"]).select(
+        _day("ts_ms").alias("day"), "area", "city")
     per_city = clicks.groupBy("day", "area", "city").agg(F.count(F.lit(1)).alias("clicks"))
     area_total = F.sum("clicks").over(Window.partitionBy("day", "area"))
     return per_city.select(_label("day"), "area", "city", "clicks",
@@ -166,8 +168,8 @@ def distinct_users_per_ad_day(spark: SparkSession, base: str) -> DataFrame:
     The first level spreads a hot ad over its users, so no single reducer sees all of its
     clicks.
     """
-    clicks = typed_clicks(ad_log(spark, base)).select(_day("ts_ms").alias("day"), "ad_id",
-                                                      "user_id")
+    clicks = typed_clicks(ad_log(spark, base), ["ts_ms", "ad_id", "user_id"]).select(
+        _day("ts_ms").alias("day"), "ad_id", "user_id")
     per_user = clicks.groupBy("day", "ad_id", "user_id").agg(F.count(F.lit(1)).alias("c"))
     per_ad = per_user.groupBy("day", "ad_id").agg(
         F.sum("c").cast("long").alias("clicks"), F.count(F.lit(1)).alias("users"))
@@ -181,8 +183,8 @@ def approx_distinct_users_per_ad_day(spark: SparkSession, base: str,
     ``lg_config_k = 12`` gives about 1.6% relative standard error; small groups are counted
     exactly by the sketch's list mode.  Memory per group is bounded by the sketch size.
     """
-    clicks = typed_clicks(ad_log(spark, base)).select(_day("ts_ms").alias("day"), "ad_id",
-                                                      "user_id")
+    clicks = typed_clicks(ad_log(spark, base), ["ts_ms", "ad_id", "user_id"]).select(
+        _day("ts_ms").alias("day"), "ad_id", "user_id")
     per_ad = clicks.groupBy("day", "ad_id").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("user_id"), lg_config_k)).alias("est"))
@@ -192,7 +194,7 @@ def approx_distinct_users_per_ad_day(spark: SparkSession, base: str,
 
 def click_hourly_profile(spark: SparkSession, base: str) -> DataFrame:
     """Clicks per area and UTC hour of day over all days, and how many days contributed."""
-    clicks = typed_clicks(ad_log(spark, base)).select(
+    clicks = typed_clicks(ad_log(spark, base), ["ts_ms", "area"]).select(
         "area", hour_of_day(F.col("ts_ms")).alias("hour"), unix_day(F.col("ts_ms")).alias("d"))
     per_day = clicks.groupBy("area", "hour", "d").agg(F.count(F.lit(1)).alias("c"))
     return per_day.groupBy("area", "hour").agg(
@@ -205,7 +207,7 @@ def arrival_lag_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000
     ``percentile_approx`` keeps a bounded summary per day; its rank error is at most
     1 / ``accuracy`` of the day's clicks.
     """
-    clicks = typed_clicks(ad_log(spark, base)).select(
+    clicks = typed_clicks(ad_log(spark, base), ["arrival_ms", "ts_ms"]).select(
         _day("arrival_ms").alias("day"), (F.col("arrival_ms") - F.col("ts_ms")).alias("lag"))
     stats = clicks.groupBy("day").agg(
         F.count(F.lit(1)).alias("clicks"),
@@ -219,7 +221,7 @@ def arrival_lag_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000
 
 def late_click_report(spark: SparkSession, base: str) -> DataFrame:
     """Clicks per (arrival day, event day) and the largest lag in each pair."""
-    clicks = typed_clicks(ad_log(spark, base)).select(
+    clicks = typed_clicks(ad_log(spark, base), ["arrival_ms", "ts_ms"]).select(
         _day("arrival_ms").alias("arrival_day"), _day("ts_ms").alias("event_day"),
         (F.col("arrival_ms") - F.col("ts_ms")).alias("lag"))
     pairs = clicks.groupBy("arrival_day", "event_day").agg(
@@ -229,7 +231,7 @@ def late_click_report(spark: SparkSession, base: str) -> DataFrame:
 
 def clicks_per_batch(spark: SparkSession, base: str) -> DataFrame:
     """Clicks per three-second arrival batch, day, area and ad."""
-    clicks = typed_clicks(ad_log(spark, base)).select(
+    clicks = typed_clicks(ad_log(spark, base), ["arrival_ms", "ts_ms", "area", "ad_id"]).select(
         bucket_start(F.col("arrival_ms"), BATCH_MS).alias("batch_start_ms"),
         _day("ts_ms").alias("day"), "area", "ad_id")
     per_batch = clicks.groupBy("batch_start_ms", "day", "area", "ad_id").agg(
@@ -299,7 +301,7 @@ def click_trend_as_of_of(records: DataFrame, as_of_ms: int | None,
         start = F.lit(as_of_ms - length_ms).cast("long")
         ms = epoch_ms(F.col("timestamp"))
         in_window = records.where((ms >= start) & (ms < F.lit(as_of_ms)))
-    clicks = typed_clicks(in_window).select("ad_id", minute_label(F.col("ts_ms"), hour24)
+    clicks = typed_clicks(in_window, ["ts_ms", "ad_id"]).select("ad_id", minute_label(F.col("ts_ms"), hour24)
                                             .alias("minute"))
     return clicks.groupBy("ad_id", "minute").agg(F.count(F.lit(1)).alias("clicks"))
 
@@ -328,7 +330,7 @@ def click_trend_as_of(spark: SparkSession, base: str, as_of_ms: int | None = Non
 def click_trend_event_clock(spark: SparkSession, base: str,
                             length_ms: int = TREND_LENGTH_MS) -> DataFrame:
     """Last-hour clicks per ad and minute, with the hour chosen on the event clock."""
-    clicks = typed_clicks(ad_log(spark, base)).select("ts_ms", "ad_id")
+    clicks = typed_clicks(ad_log(spark, base), ["ts_ms", "ad_id"])
     newest = clicks.agg(F.max("ts_ms").alias("m")).first()["m"]
     if newest is None:
         return clicks.where(F.lit(False)).select(
@@ -340,7 +342,7 @@ def click_trend_event_clock(spark: SparkSession, base: str,
 
 
 def click_panes_of(records: DataFrame, pane_ms: int = REFRESH_MS) -> DataFrame:
-    clicks = typed_clicks(records).select(
+    clicks = typed_clicks(records, ["arrival_ms", "ts_ms", "ad_id"]).select(
         bucket_end(F.col("arrival_ms"), pane_ms).alias("pane_end_ms"), "ad_id",
         minute_label(F.col("ts_ms")).alias("minute"))
     return clicks.groupBy("pane_end_ms", "ad_id", "minute").agg(
@@ -362,7 +364,7 @@ def click_trend_history_of(records: DataFrame, length_ms: int = TREND_LENGTH_MS,
     over its 720 minute labels.  The output itself is large (one row per window and key), so
     this is a backfill job, not an interactive query.
     """
-    clicks = (typed_clicks(records, dedupe=False)
+    clicks = (typed_clicks(records, ["arrival_ms", "ts_ms", "ad_id"], dedupe=False)
               .select("partition", "offset", "ad_id",
                       minute_label(F.col("ts_ms")).alias("minute"),
                       bucket_end(F.col("arrival_ms"), slide_ms).alias("pane_end_ms"))
