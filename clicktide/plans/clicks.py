@@ -24,6 +24,7 @@ from clicktide.functions.clock import (HOUR_MS, epoch_ms, floor_to, hour_of_day,
 from clicktide.operators.parse import (click_rejects, parsed_click_table, record_outcomes,
                                        typed_clicks)
 from clicktide.operators.ranking import nest_ranked, render_top_line, top_k
+from clicktide.operators.sketches import heavy_hitters
 from clicktide.operators.windows import (bucket_end, bucket_start, in_trailing_window,
                                          windows_from_panes)
 from clicktide.sources.tables import read_table
@@ -192,6 +193,19 @@ def approx_distinct_users_per_ad_day(spark: SparkSession, base: str,
     return per_ad.select(_label("day"), "ad_id", "clicks", users.alias("users_est"))
 
 
+def approx_top_ads(spark: SparkSession, base: str, phi: float = 0.01,
+                   counters: int = 2000) -> DataFrame:
+    """Heavy-hitter ads per day: every ad above ``phi`` of the day's clicks, in bounded memory.
+
+    With 2,000 counters per day an estimate is at most 1/2001 of the day's clicks below the
+    true count, and only ads above (phi - 1/2001) of the day can be reported.
+    """
+    clicks = typed_clicks(ad_log(spark, base), ["ts_ms", "ad_id"]).select(
+        _day("ts_ms").alias("day"), "ad_id")
+    hitters = heavy_hitters(clicks, ["day"], "ad_id", phi, counters, "clicks_est")
+    return hitters.select(_label("day"), "ad_id", "clicks_est")
+
+
 def click_hourly_profile(spark: SparkSession, base: str) -> DataFrame:
     """Clicks per area and UTC hour of day over all days, and how many days contributed."""
     clicks = typed_clicks(ad_log(spark, base), ["ts_ms", "area"]).select(

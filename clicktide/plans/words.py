@@ -18,6 +18,7 @@ from clicktide.functions.clock import HOUR_MS, epoch_ms, unix_day
 from clicktide.functions.text import SPACE, TAB, is_blank, split_tokens, token_count
 from clicktide.operators.carry import batch_index, carry_forward
 from clicktide.operators.ranking import top_k
+from clicktide.operators.sketches import heavy_hitters
 from clicktide.operators.records import distinct_records
 from clicktide.operators.tokens import explode_tokens
 from clicktide.operators.windows import bucket_start, sliding_counts
@@ -116,6 +117,17 @@ def top_words_sliding(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return ranked.select("window_end_ms", F.col("rnk").cast("int").alias("rnk"), "word", "n")
 
 
+def approx_top_words(spark: SparkSession, base: str, phi: float = 0.005,
+                     counters: int = 4000) -> DataFrame:
+    """Words above ``phi`` of all socket-feed tokens, with estimated counts, in bounded memory.
+
+    With 4,000 counters an estimate is at most 1/4001 of all tokens below the true count.
+    """
+    tokens = tokens_of(feed_lines(spark, base, "socket"), SPACE).select(
+        F.col("token").alias("word"))
+    return heavy_hitters(tokens, [], "word", phi, counters, "n_est")
+
+
 def approx_distinct_words_per_hour(spark: SparkSession, base: str,
                                    lg_config_k: int = 12) -> DataFrame:
     """Exact token count and estimated vocabulary per arrival hour of the socket feed.
