@@ -162,3 +162,23 @@ CLICK_TREND_HISTORY_SQL = "WITH " + VALID_CLICKS + """
 SELECT (arrival_ms // 6000 + i) * 6000 AS window_end_ms, ad_id, minute, count(*) AS clicks
 FROM clicks, range(1, 601) AS r(i)
 GROUP BY ALL"""
+
+# Brute force: every batch joined with every earlier per-batch count.  Exact but quadratic;
+# meant for small tables.
+TOP_ADS_HISTORY_SQL = "WITH " + VALID_CLICKS + """,
+per_batch AS (
+    SELECT (arrival_ms // 3000) * 3000 AS b, day, area, ad_id, count(*) AS c
+    FROM clicks GROUP BY ALL
+),
+batches AS (
+    SELECT DISTINCT (epoch_us("timestamp") // 1000 // 3000) * 3000 AS batch_start_ms FROM ad_log
+),
+running AS (
+    SELECT batch_start_ms, day, area, ad_id, sum(c) AS clicks
+    FROM batches JOIN per_batch ON b <= batch_start_ms GROUP BY ALL
+)
+SELECT batch_start_ms, day, area, rnk, ad_id, clicks FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY batch_start_ms, day, area
+                                      ORDER BY clicks DESC, ad_id) AS INTEGER) AS rnk
+    FROM running)
+WHERE rnk <= 3"""

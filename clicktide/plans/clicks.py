@@ -24,6 +24,8 @@ from clicktide.functions.clock import (HOUR_MS, epoch_ms, floor_to, hour_of_day,
 from clicktide.operators.parse import (click_rejects, parsed_click_table, record_outcomes,
                                        typed_clicks)
 from clicktide.operators.ranking import nest_ranked, render_top_line, top_k
+from clicktide.operators.carry import batch_index, carry_forward
+from clicktide.operators.running_topk import running_changes, running_top_k
 from clicktide.operators.sketches import heavy_hitters
 from clicktide.operators.windows import (bucket_end, bucket_start, in_trailing_window,
                                          windows_from_panes)
@@ -137,6 +139,37 @@ def top_ads_per_day(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return top_ads_per_day_of(ad_log(spark, base), k)
 
 
+def top_ads_history_of(records: DataFrame, k: int = 3) -> DataFrame:
+    """The running top ``k`` per (day, area) after every three-second arrival batch.
+
+    Plan: per-batch counts -> running totals per (day, area, ad) -> a top-k fold per group
+    over the totals that changed (``running_top_k``) -> each group's ranking carried forward
+    to every later batch that holds any record (``carry_forward``).  The output has one row
+    per batch, group seen so far and rank, so it grows with batches x groups.
+    """
+    clicks = typed_clicks(records, ["arrival_ms", "ts_ms", "area", "ad_id"]).select(
+        bucket_start(F.col("arrival_ms"), BATCH_MS).alias("batch_start_ms"),
+        _day("ts_ms").alias("day"), "area", "ad_id")
+    counts = clicks.groupBy("batch_start_ms", "day", "area", "ad_id").agg(
+        F.count(F.lit(1)).alias("clicks"))
+    changes = running_changes(counts, ["day", "area"], "ad_id", "batch_start_ms", "clicks")
+    tops = running_top_k(changes, ["day", "area"], "ad_id", "batch_start_ms", "clicks", k)
+    batches = records.select(
+        bucket_start(epoch_ms(F.col("timestamp")), BATCH_MS).alias("batch_start_ms"))
+    carried = carry_forward(tops, ["day", "area"], "batch_start_ms",
+                            batch_index(batches, "batch_start_ms"))
+    ranked = carried.select("batch_start_ms", "day", "area",
+                            F.posexplode(F.arrays_zip("items", "counts")).alias("pos", "e"))
+    return ranked.select("batch_start_ms", _label("day"), "area",
+                         (F.col("pos") + 1).cast("int").alias("rnk"),
+                         F.col("e.items").alias("ad_id"), F.col("e.counts").alias("clicks"))
+
+
+def top_ads_history(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """The running top three ads per day and area as it stood after each arrival batch."""
+    return top_ads_history_of(ad_log(spark, base), k)
+
+
 # --------------------------------------------------------------------------------------
 # Breakdowns
 # --------------------------------------------------------------------------------------

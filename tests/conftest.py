@@ -44,10 +44,15 @@ def duck_for(base: str):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    if base.startswith("file:"):
+        base = "/" + base[len("file:"):].lstrip("/")
     for name in TABLES:
         path = os.path.join(base, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 import pytest
 
 from clicktide.plans import click_sql as sql
 from clicktide.plans import clicks as plans
+from tests.conftest import duck_for
 from tests.oracle import assert_same
 
 CASES = [
@@ -41,3 +45,54 @@ def test_matches_reference_sql_sf001(spark, sf001, duck_sf001, job, statement):
 @pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_odd(spark, odd, duck_odd, job, statement):
     assert_same(job(spark, odd), duck_odd, statement)
+
+
+def _small_ad_log(spark, scratch, seed: int) -> str:
+    """Write a small made-up ad_log table: ties, copies, re-sent lines, bad lines, late and
+    early clicks around midnight, over a few hours of arrivals."""
+    import random
+    from pyspark.sql import types as T
+    from clicktide.sources.tables import TOPIC_SCHEMA
+    rng = random.Random(seed)
+    start = 1709596800000 - 2 * 3_600_000  # two hours before a UTC midnight
+    rows = []
+    offset = 0
+    for i in range(1500):
+        arrival = start + rng.randrange(0, 4 * 3_600_000)
+        event = arrival - rng.choice([600, 2500, 4900, 86_400_000 + 7, -120_000])
+        area = rng.choice(["north", "north_east", "", "east"])
+        ad = rng.choice(["1", "1", "1", "2", "3", "012", "12", "4 ", "5"])
+        line = f"{event},{area},City,{100 + rng.randrange(6)},{ad}"
+        if i % 97 == 0:
+            line = rng.choice(["", "x1,a,b,c,d", f"{event},a,b,c", f"{event};a;b;c;d"])
+        value = None if i % 211 == 0 else line.encode()
+        part = rng.randrange(3)
+        offset += 1
+        rec = (None, value, "ad_log", part, offset, arrival)
+        rows.append(rec)
+        if i % 50 == 0:
+            rows.append(rec)
+        if i % 70 == 0:
+            offset += 1
+            rows.append((None, value, "ad_log", part, offset, arrival + 40))
+    import datetime as dt
+    data = [(k, v, t, p, o, dt.datetime.fromtimestamp(a / 1000, dt.timezone.utc), 0)
+            for k, v, t, p, o, a in rows]
+    folder = os.path.join(scratch, f"small-{uuid.uuid4().hex}")
+    spark.createDataFrame(data, TOPIC_SCHEMA).coalesce(2).write.parquet(
+        os.path.join(folder, "ad_log.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_top_ads_history_small(spark, scratch, seed):
+    folder = _small_ad_log(spark, scratch, seed)
+    con = duck_for(folder)
+    assert_same(plans.top_ads_history(spark, folder), con, sql.TOP_ADS_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_click_trend_history_small(spark, scratch, seed):
+    folder = _small_ad_log(spark, scratch, seed)
+    con = duck_for(folder)
+    assert_same(plans.click_trend_history(spark, folder), con, sql.CLICK_TREND_HISTORY_SQL)
