@@ -10,15 +10,15 @@ Three ways to answer a windowed count, by cost:
 * low overlap (e.g. 6 s windows every 3 s): give every row the few window ends it belongs to
   and group once; the copies are made map-side, before the partial aggregate, so the shuffle
   carries one row per (window, key) per task;
-* high overlap (e.g. 60 min every 6 s, 600 windows per row): count per pane first and spread
-  pane counts, not rows, over the windows (see ``windows_from_panes``).
+* high overlap (e.g. 60 min every 6 s, 600 windows per row): count per pane first, then turn
+  pane counts into window counts with a running sum per key (see ``windows_from_panes``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.clock import floor_to
@@ -74,15 +74,30 @@ def windows_from_panes(panes: DataFrame, length_ms: int, slide_ms: int,
                        keys: Sequence[str], count_col: str = "clicks",
                        pane_end_col: str = "pane_end_ms",
                        end_col: str = "window_end_ms") -> DataFrame:
-    """Sum pane counts into every window ``[end - length, end)`` that covers the pane.
-
-    A pane ending at P lies in the windows ending at P, P + slide, ..., P + length - slide.
-    When ``panes`` is already hash-partitioned on ``keys`` (or a subset), the final aggregate
-    needs no further shuffle: the copies never leave their task.
+    """Sum pane counts into every window ``[end - length, end)`` that holds at least one.
+
+    A pane ending at P counts in the windows ending at P, P + slide, ..., P + length - slide.
+    Rather than copying each pane into all of them, each pane adds +count at P and -count
+    at P + length; a running sum per key over those points gives the window count, constant
+    between consecutive points, and each constant segment is expanded into its window ends.
+    Work is proportional to the output, and when ``panes`` is hash-partitioned on ``keys``
+    (or a subset) neither the per-point aggregate nor the per-key window needs a shuffle.
     """
     _check(length_ms, slide_ms)
     p = F.col(pane_end_col)
-    spread = panes.select(
-        F.explode(F.sequence(p, p + F.lit(length_ms - slide_ms), F.lit(slide_ms))).alias(end_col),
-        *keys, count_col)
-    return spread.groupBy(end_col, *keys).agg(F.sum(count_col).cast("long").alias(count_col))
+    c = F.col(count_col).cast("long")
+    points = panes.select(*keys, F.explode(F.array(
+        F.struct(p.alias("at"), c.alias("delta")),
+        F.struct((p + F.lit(length_ms)).alias("at"), (-c).alias("delta")))).alias("pt"))
+    merged = (points.select(*keys, "pt.at", "pt.delta")
+              .groupBy(*keys, "at").agg(F.sum("delta").alias("delta")))
+    w = Window.partitionBy(*keys).orderBy("at")
+    segments = merged.select(
+        *keys, "at",
+        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("level"),
+        F.lead("at").over(w).alias("until"))
+    live = segments.where(F.col("level") > 0)
+    return live.select(
+        F.explode(F.sequence(F.col("at"), F.col("until") - F.lit(slide_ms), F.lit(slide_ms)))
+        .alias(end_col),
+        *keys, F.col("level").cast("long").alias(count_col))
