@@ -73,7 +73,9 @@ def pane_counts(df: DataFrame, clock_ms: Column, pane_ms: int, keys: Sequence[st
 def windows_from_panes(panes: DataFrame, length_ms: int, slide_ms: int,
                        keys: Sequence[str], count_col: str = "clicks",
                        pane_end_col: str = "pane_end_ms",
-                       end_col: str = "window_end_ms") -> DataFrame:
+                       end_col: str = "window_end_ms",
+                       ends_after: int | None = None,
+                       ends_until: int | None = None) -> DataFrame:
     """Sum pane counts into every window ``[end - length, end)`` that holds at least one.
 
     A pane ending at P counts in the windows ending at P, P + slide, ..., P + length - slide.
@@ -82,6 +84,8 @@ def windows_from_panes(panes: DataFrame, length_ms: int, slide_ms: int,
     between consecutive points, and each constant segment is expanded into its window ends.
     Work is proportional to the output, and when ``panes`` is hash-partitioned on ``keys``
     (or a subset) neither the per-point aggregate nor the per-key window needs a shuffle.
+
+    ``ends_after`` / ``ends_until`` keep only window ends in ``(ends_after, ends_until]``.
     """
     _check(length_ms, slide_ms)
     p = F.col(pane_end_col)
@@ -96,8 +100,13 @@ def windows_from_panes(panes: DataFrame, length_ms: int, slide_ms: int,
         *keys, "at",
         F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("level"),
         F.lead("at").over(w).alias("until"))
-    live = segments.where(F.col("level") > 0)
+    first = F.col("at")
+    last = F.col("until") - F.lit(slide_ms)
+    if ends_after is not None:
+        first = F.greatest(first, F.lit(ends_after + slide_ms))
+    if ends_until is not None:
+        last = F.least(last, F.lit(ends_until))
+    live = segments.where((F.col("level") > 0) & (first <= last))
     return live.select(
-        F.explode(F.sequence(F.col("at"), F.col("until") - F.lit(slide_ms), F.lit(slide_ms)))
-        .alias(end_col),
+        F.explode(F.sequence(first, last, F.lit(slide_ms))).alias(end_col),
         *keys, F.col("level").cast("long").alias(count_col))

@@ -127,11 +127,12 @@ def top_ads_printed(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
 def top_ads_per_day_of(records: DataFrame, k: int = 10) -> DataFrame:
     clicks = typed_clicks(records, ["ts_ms", "ad_id"]).select(_day("ts_ms").alias("day"), "ad_id")
     per_ad = clicks.groupBy("day", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
-    day_total = F.sum("clicks").over(Window.partitionBy("day"))
-    shared = per_ad.withColumn("share", F.col("clicks") / day_total)
-    ranked = top_k(shared, ["day"], "clicks", "ad_id", k)
+    # Day totals as a one-row-per-day aggregate joined back, rather than a window over all of
+    # a day's ads: the ranking then keeps only k rows per day and task before its shuffle.
+    day_totals = per_ad.groupBy("day").agg(F.sum("clicks").alias("day_clicks"))
+    ranked = top_k(per_ad, ["day"], "clicks", "ad_id", k).join(day_totals, "day")
     return ranked.select(_label("day"), F.col("rnk").cast("int").alias("rnk"), "ad_id",
-                         "clicks", "share")
+                         "clicks", (F.col("clicks") / F.col("day_clicks")).alias("share"))
 
 
 def top_ads_per_day(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
