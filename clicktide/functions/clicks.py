@@ -74,8 +74,8 @@ def parse_ts(ts_field: Column) -> Column:
 
 
 # A line whose first field is an optional sign and digits and which keeps at least five fields
-# once trailing empty fields are dropped.
-VALID_SHAPE = r"^[+-]?[0-9]+(?:,[^,]*){4}"
+# once trailing empty fields are dropped, i.e. has a non-comma character after its fourth comma.
+VALID_SHAPE = r"^[+-]?[0-9]+(?:,[^,]*){3},+[^,]"
 
 
 def is_valid_click(value: Column) -> Column:
@@ -83,7 +83,7 @@ def is_valid_click(value: Column) -> Column:
     text = payload_text(value)
     ts = ts_text(text).try_cast("long")
     return (value.isNotNull() & F.is_valid_utf8(value)
-            & F.rtrim(text, F.lit(FIELD_SEP)).rlike(VALID_SHAPE)
+            & text.rlike(VALID_SHAPE)
             & F.coalesce(ts.between(F.lit(MIN_TS_MS), F.lit(MAX_TS_MS)), F.lit(False)))
 
 
