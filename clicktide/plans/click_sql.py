@@ -182,3 +182,17 @@ SELECT batch_start_ms, day, area, rnk, ad_id, clicks FROM (
                                       ORDER BY clicks DESC, ad_id) AS INTEGER) AS rnk
     FROM running)
 WHERE rnk <= 3"""
+
+TOP_CITIES_PER_AREA_DAY_SQL = "WITH " + VALID_CLICKS + """
+SELECT day, area, rnk, city, clicks FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY day, area ORDER BY clicks DESC, city)
+                   AS INTEGER) AS rnk
+    FROM (SELECT day, area, city, count(*) AS clicks FROM clicks GROUP BY ALL))
+WHERE rnk <= 3"""
+
+HEAVY_USERS_PER_DAY_SQL = "WITH " + VALID_CLICKS + """
+SELECT day, user_id, clicks, clicks / day_clicks AS share FROM (
+    SELECT day, user_id, count(*) AS clicks,
+           sum(count(*)) OVER (PARTITION BY day) AS day_clicks
+    FROM clicks GROUP BY day, user_id)
+WHERE clicks > day_clicks * 0.005"""

@@ -171,6 +171,29 @@ def top_ads_history(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     return top_ads_history_of(ad_log(spark, base), k)
 
 
+def top_cities_per_area_day(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """The ``k`` cities with the most clicks per day and area; ties by smaller city name."""
+    clicks = typed_clicks(ad_log(spark, base), ["ts_ms", "area", "city"]).select(
+        _day("ts_ms").alias("day"), "area", "city")
+    per_city = clicks.groupBy("day", "area", "city").agg(F.count(F.lit(1)).alias("clicks"))
+    ranked = top_k(per_city, ["day", "area"], "clicks", "city", k)
+    return ranked.select(_label("day"), "area", F.col("rnk").cast("int").alias("rnk"), "city",
+                         "clicks")
+
+
+def heavy_users_per_day(spark: SparkSession, base: str, phi: float = 0.005) -> DataFrame:
+    """Users whose clicks exceed ``phi`` of the day's clicks: likely bots or test accounts
+    that skew per-ad counts.  Exact counts; day totals are a one-row-per-day aggregate."""
+    clicks = typed_clicks(ad_log(spark, base), ["ts_ms", "user_id"]).select(
+        _day("ts_ms").alias("day"), "user_id")
+    per_user = clicks.groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("clicks"))
+    totals = per_user.groupBy("day").agg(F.sum("clicks").alias("day_clicks"))
+    heavy = per_user.join(totals, "day").where(
+        F.col("clicks") > F.col("day_clicks") * F.lit(phi))
+    return heavy.select(_label("day"), "user_id", "clicks",
+                        (F.col("clicks") / F.col("day_clicks")).alias("share"))
+
+
 # --------------------------------------------------------------------------------------
 # Breakdowns
 # --------------------------------------------------------------------------------------

@@ -34,6 +34,8 @@ CASES = [
     (plans.click_trend_24h, sql.CLICK_TREND_24H_SQL),
     (plans.click_trend_event_clock, sql.CLICK_TREND_EVENT_CLOCK_SQL),
     (plans.click_panes, sql.CLICK_PANES_SQL),
+    (plans.top_cities_per_area_day, sql.TOP_CITIES_PER_AREA_DAY_SQL),
+    (plans.heavy_users_per_day, sql.HEAVY_USERS_PER_DAY_SQL),
 ]
 
 
