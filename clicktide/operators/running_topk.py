@@ -31,6 +31,25 @@ def _top(state: dict, k: int) -> list[tuple]:
     return sorted(state.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
 
 
+def _sorted_columns(pdf: pd.DataFrame, order_col: str, item_col: str, count_col: str):
+    """The order, item and count columns as plain lists, sorted by the order column."""
+    ordered = pdf.sort_values(order_col, kind="stable")
+    return (ordered[order_col].tolist(), ordered[item_col].tolist(),
+            [int(c) for c in ordered[count_col].tolist()])
+
+
+def _runs(keys: list, items: list, counts: list):
+    """Yield (key, {item: count}) for each run of equal consecutive keys."""
+    i, n = 0, len(keys)
+    while i < n:
+        key = keys[i]
+        changed = {}
+        while i < n and keys[i] == key:
+            changed[items[i]] = counts[i]
+            i += 1
+        yield key, changed
+
+
 def running_changes(counts: DataFrame, group_cols: Sequence[str], item_col: str,
                     batch_col: str, count_col: str) -> DataFrame:
     """Per-batch increments to running counts: the total of each (group, item) after every
@@ -65,18 +84,17 @@ def running_top_k(changes: DataFrame, group_cols: Sequence[str], item_col: str,
            T.StructField("_counts", T.ArrayType(T.LongType()))])
 
     def openings(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk", kind="stable")
-        state: dict = {}
+        chunks, items, counts = _sorted_columns(pdf, "_chunk", item_col, count_col)
         out = []
-        for chunk, rows in pdf.groupby("_chunk", sort=True):
+        state: dict = {}
+        for chunk, changed in _runs(chunks, items, counts):
             top = _top(state, k)
-            out.append((chunk, [t[0] for t in top], [int(t[1]) for t in top]))
+            out.append((chunk, [t[0] for t in top], [t[1] for t in top]))
             state = dict(top)
-            state.update(zip(rows[item_col], rows[count_col]))
-            state = dict(_top(state, k))
+            state.update(changed)
         frame = pd.DataFrame(out, columns=["_chunk", "_items", "_counts"])
         for c in group_cols:
-            frame.insert(0, c, pdf[c].iloc[0])
+            frame[c] = pdf[c].iloc[0]
         return frame[[f.name for f in opening_schema.fields]]
 
     opening = chunk_ends.groupBy(*group_cols).applyInPandas(openings, opening_schema)
@@ -90,17 +108,17 @@ def running_top_k(changes: DataFrame, group_cols: Sequence[str], item_col: str,
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         first = pdf.iloc[0]
-        state = dict(zip(first["_items"], first["_counts"]))
+        state = dict(zip(first["_items"], (int(c) for c in first["_counts"])))
+        batches, items, counts = _sorted_columns(pdf, batch_col, item_col, count_col)
         out = []
-        changed = pdf.sort_values(batch_col, kind="stable")
-        for batch, rows in changed.groupby(batch_col, sort=True):
-            state.update(zip(rows[item_col], rows[count_col]))
+        for batch, changed in _runs(batches, items, counts):
+            state.update(changed)
             top = _top(state, k)
             state = dict(top)
-            out.append((batch, [t[0] for t in top], [int(t[1]) for t in top]))
+            out.append((batch, [t[0] for t in top], [t[1] for t in top]))
         frame = pd.DataFrame(out, columns=[batch_col, "items", "counts"])
-        for c in reversed(group_cols):
-            frame.insert(0, c, first[c])
+        for c in group_cols:
+            frame[c] = first[c]
         return frame[[f.name for f in result_schema.fields]]
 
     with_opening = chunked.join(opening, group_cols + ["_chunk"])

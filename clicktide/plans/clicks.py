@@ -318,12 +318,13 @@ def ad_log_duplicate_report_of(records: DataFrame) -> DataFrame:
     day; both terms are plain aggregates, so a payload repeated millions of times (an empty
     line, say) is merged map-side instead of landing whole in one task.
     """
+    # Copies are exact, so grouping on the payload and day as well still gives one row per
+    # record, and keeps the aggregate a hash aggregate (no variable-width buffers).
     per_record = (records
                   .select("partition", "offset", "value",
                           unix_day(epoch_ms(F.col("timestamp"))).alias("d"))
-                  .groupBy("partition", "offset")
-                  .agg(F.count(F.lit(1)).alias("copies"), F.first("value").alias("value"),
-                       F.first("d").alias("d")))
+                  .groupBy("partition", "offset", "value", "d")
+                  .agg(F.count(F.lit(1)).alias("copies")))
     per_day = per_record.groupBy("d").agg(
         F.sum("copies").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("records"),
