@@ -4,9 +4,10 @@ Every job counts *valid clicks* with *record identity*: one row per distinct (pa
 offset) whose payload is a valid click line (``clicktide.operators.parse.typed_clicks``).  The
 same line sent again under another offset is a new click; a re-read copy is not.
 
-Plan shape shared by the counting jobs: scan (two or three columns) -> parse and filter in one
-codegen stage -> identity shuffle on (partition, offset) with a map-side partial dedupe ->
-partial/final hash aggregate on the report keys.  Days travel through shuffles as DATE and are
+Plan shape shared by the counting jobs: scan (value plus the record keys) -> validity filter
+and field extraction in one codegen stage -> record-identity shuffle (a hash ``distinct`` over
+the keys and only the fields the job keeps, with a map-side partial step) -> partial/final
+hash aggregate on the report keys.  Days travel through shuffles as DATE and are
 rendered as text only at the end.  Hot keys (ad '1' holds ~10% of clicks) are absorbed by the
 map-side partial aggregates: each task sends one row per key.
 

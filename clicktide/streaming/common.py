@@ -65,6 +65,21 @@ def drain(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"streaming query {query.name or query.id} failed: {failure}")
 
 
+def start_per_batch(stream: DataFrame, transform, sink_path: str, checkpoint: str,
+                    sort_cols: Sequence[str] = (), trigger: dict | None = None) -> StreamingQuery:
+    """Apply any batch computation to every micro-batch and append its result to the sink.
+
+    ``transform`` maps the micro-batch DataFrame to a result DataFrame (anything a batch job
+    can do: joins, sorts, windows); each result is written to its batch's folder, so a retried
+    batch replaces its own output.
+    """
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.transform(transform), sink_path, batch_id, sort_cols)
+
+    return start(stream.writeStream.foreachBatch(per_batch), checkpoint, trigger)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created in the current run (Hadoop file system API)."""
     jvm = spark.sparkContext._jvm

@@ -170,3 +170,22 @@ def test_line_feed_source_skips_null_lines(spark):
     got = {(r.batch_start_ms - t0, r.word, r.n)
            for r in read_batches(spark, f"{root}/out").collect()}
     assert got == {(0, "b", 2), (0, "a c", 1), (0, "B", 1), (3000, "", 1)}
+
+
+def test_line_files_with_per_batch_transform(spark):
+    from clicktide.sources.lines import read_line_files
+    from clicktide.streaming.common import start_per_batch
+    from clicktide.plans.words import per_batch_counts
+    from clicktide.operators.tokens import explode_tokens
+    root = scratch_dir(spark, "test-line-files")
+    landing = f"{root}/in"
+    # Made-up text lines for the test.
+    spark.createDataFrame([("a b a",), ("",), ("  ",)], "value string").coalesce(1) \
+        .write.text(landing)
+    lines = read_line_files(spark, landing)
+    tokens = explode_tokens(lines.select(F.unix_millis("arrival").alias("arrival_ms"), "value"),
+                            "value", " ", "token")
+    drain(start_per_batch(tokens, per_batch_counts, f"{root}/out", f"{root}/cp",
+                          trigger=DRAIN))
+    got = sorted((r.word, r.n) for r in read_batches(spark, f"{root}/out").collect())
+    assert got == [("", 1), ("a", 2), ("b", 1)]
