@@ -70,6 +70,16 @@ def pane_counts(df: DataFrame, clock_ms: Column, pane_ms: int, keys: Sequence[st
             .groupBy(end_col, *keys).agg(F.count(F.lit(1)).alias(count_col)))
 
 
+def spread_partitions(df: DataFrame) -> int:
+    """Partition count for data about to be expanded many-fold (e.g. panes into windows).
+
+    The input of such a step is small, so adaptive execution would coalesce it into a few
+    partitions and leave the large output to a few tasks; a repartition with an explicit
+    count (the session's shuffle partitions) is kept as is.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def windows_from_panes(panes: DataFrame, length_ms: int, slide_ms: int,
                        keys: Sequence[str], count_col: str = "clicks",
                        pane_end_col: str = "pane_end_ms",

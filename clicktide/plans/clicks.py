@@ -29,7 +29,7 @@ from clicktide.operators.carry import batch_index, carry_forward
 from clicktide.operators.running_topk import running_changes, running_top_k
 from clicktide.operators.sketches import heavy_hitters
 from clicktide.operators.windows import (bucket_end, bucket_start, in_trailing_window,
-                                         windows_from_panes)
+                                         spread_partitions, windows_from_panes)
 from clicktide.sources.tables import read_table
 
 BATCH_MS = 3_000
@@ -440,8 +440,8 @@ def click_trend_history_of(records: DataFrame, length_ms: int = TREND_LENGTH_MS,
     clicks = (typed_clicks(records, ["arrival_ms", "ts_ms", "ad_id"], dedupe=False)
               .select("partition", "offset", "ad_id",
                       minute_label(F.col("ts_ms")).alias("minute"),
-                      bucket_end(F.col("arrival_ms"), slide_ms).alias("pane_end_ms"))
-              .repartition("ad_id", "minute"))
+                      bucket_end(F.col("arrival_ms"), slide_ms).alias("pane_end_ms")))
+    clicks = clicks.repartition(spread_partitions(clicks), "ad_id", "minute")
     distinct = clicks.groupBy("ad_id", "minute", "partition", "offset").agg(
         F.first("pane_end_ms").alias("pane_end_ms"))
     panes = distinct.groupBy("ad_id", "minute", "pane_end_ms").agg(
