@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.clock import DAY_MS, floor_div
+from clicktide.operators.windows import spread_partitions
 
 
 def batch_index(batches: DataFrame, batch_col: str, index_col: str = "batch_idx") -> DataFrame:
@@ -54,6 +55,9 @@ def carry_forward(changes: DataFrame, keys: Sequence[str], batch_col: str,
     spans = (changes.join(index, batch_col)
              .select(*keys, *values, F.col(index_col).alias("_from"),
                      (F.coalesce(nxt, total) - F.lit(1)).alias("_to")))
+    # The spans are few and their expansion is large: spread them over an explicit number of
+    # partitions so the expansion is not left to the few tasks adaptive execution would keep.
+    spans = spans.repartition(spread_partitions(spans), *keys)
     expanded = spans.select(*keys, *values,
                             F.explode(F.sequence("_from", "_to")).alias(index_col))
     return expanded.join(index, index_col).select(batch_col, *keys, *values)
