@@ -371,11 +371,14 @@ def click_trend_as_of_of(records: DataFrame, as_of_ms: int | None,
     if as_of_ms is None:
         in_window = records.where(F.lit(False))
     else:
-        start = F.lit(as_of_ms - length_ms).cast("long")
-        ms = epoch_ms(F.col("timestamp"))
-        in_window = records.where((ms >= start) & (ms < F.lit(as_of_ms)))
-    clicks = typed_clicks(in_window, ["ts_ms", "ad_id"]).select("ad_id", minute_label(F.col("ts_ms"), hour24)
-                                            .alias("minute"))
+        # Compared on the raw timestamp column with (constant-folded) timestamp literals, so
+        # the bounds reach the Parquet scan; exact, since arrival ms truncates microseconds.
+        start = F.timestamp_millis(F.lit(as_of_ms - length_ms))
+        end = F.timestamp_millis(F.lit(as_of_ms))
+        ts = F.col("timestamp")
+        in_window = records.where((ts >= start) & (ts < end))
+    clicks = typed_clicks(in_window, ["ts_ms", "ad_id"]).select(
+        "ad_id", minute_label(F.col("ts_ms"), hour24).alias("minute"))
     return clicks.groupBy("ad_id", "minute").agg(F.count(F.lit(1)).alias("clicks"))
 
 

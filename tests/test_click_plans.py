@@ -53,7 +53,6 @@ def _small_ad_log(spark, scratch, seed: int) -> str:
     """Write a small made-up ad_log table: ties, copies, re-sent lines, bad lines, late and
     early clicks around midnight, over a few hours of arrivals."""
     import random
-    from pyspark.sql import types as T
     from clicktide.sources.tables import TOPIC_SCHEMA
     rng = random.Random(seed)
     start = 1709596800000 - 2 * 3_600_000  # two hours before a UTC midnight
