@@ -434,21 +434,20 @@ def click_trend_history_of(records: DataFrame, length_ms: int = TREND_LENGTH_MS,
                            slide_ms: int = REFRESH_MS) -> DataFrame:
     """Every trailing-hour snapshot of the six-second refresh, for the whole log.
 
-    One shuffle: valid clicks are hash-partitioned on (ad_id, minute); record identity, pane
-    counts and the spread of each pane over its 600 windows then all run inside the task that
-    owns the key, because every later grouping contains (ad_id, minute).  A hot ad is split
-    over its 720 minute labels.  The output itself is large (one row per window and key), so
-    this is a backfill job, not an interactive query.
+    Valid clicks are deduplicated on record identity (near-unique keys, evenly spread), then
+    counted per (ad, minute, pane) with a map-side partial aggregate, so even an (ad, minute)
+    pair holding a large share of the clicks reaches the next shuffle as one row per pane and
+    task.  Pane counts are then hash-partitioned on (ad_id, minute) with an explicit partition
+    count, and turned into window counts by a running sum per key inside those partitions
+    (``windows_from_panes``), with work linear in the output.  The output itself is large
+    (one row per window and key): a backfill job, not an interactive query.
     """
-    clicks = (typed_clicks(records, ["arrival_ms", "ts_ms", "ad_id"], dedupe=False)
-              .select("partition", "offset", "ad_id",
-                      minute_label(F.col("ts_ms")).alias("minute"),
-                      bucket_end(F.col("arrival_ms"), slide_ms).alias("pane_end_ms")))
-    clicks = clicks.repartition(spread_partitions(clicks), "ad_id", "minute")
-    distinct = clicks.groupBy("ad_id", "minute", "partition", "offset").agg(
-        F.first("pane_end_ms").alias("pane_end_ms"))
-    panes = distinct.groupBy("ad_id", "minute", "pane_end_ms").agg(
+    clicks = typed_clicks(records, ["arrival_ms", "ts_ms", "ad_id"]).select(
+        "ad_id", minute_label(F.col("ts_ms")).alias("minute"),
+        bucket_end(F.col("arrival_ms"), slide_ms).alias("pane_end_ms"))
+    panes = clicks.groupBy("ad_id", "minute", "pane_end_ms").agg(
         F.count(F.lit(1)).alias("clicks"))
+    panes = panes.repartition(spread_partitions(panes), "ad_id", "minute")
     windows = windows_from_panes(panes, length_ms, slide_ms, ["ad_id", "minute"])
     return windows.select("window_end_ms", "ad_id", "minute", "clicks")
 
