@@ -49,7 +49,7 @@ def _records(lines, first_offset, seconds):
 
 
 def _ranked(spark, path):
-    rows = spark.read.parquet(path).collect()
+    rows = click_streams.read_top_ads(spark, path).collect()
     out = {}
     for r in rows:
         out.setdefault((r.day, r.area), []).append((r.rnk, r.ad_id, r.clicks))
