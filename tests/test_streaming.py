@@ -189,3 +189,13 @@ def test_line_files_with_per_batch_transform(spark):
                           trigger=DRAIN))
     got = sorted((r.word, r.n) for r in read_batches(spark, f"{root}/out").collect())
     assert got == [("", 1), ("a", 2), ("b", 1)]
+
+
+def test_command_line_top_ads(spark):
+    from clicktide.streaming.__main__ import main
+    root = scratch_dir(spark, "test-cli")
+    _land(spark, _records(BATCH0, 0, 0.5), TOPIC_SCHEMA, f"{root}/in")
+    main(["top-ads", "--landing", f"{root}/in", "--checkpoint", f"{root}/cp",
+          "--output", f"{root}/ranks", "--available-now"])
+    assert _ranked(spark, f"{root}/ranks")[("2024-01-01", "north")] == [
+        ("1", 2), ("2", 1), ("3", 1)]
