@@ -81,8 +81,12 @@ def click_feed_publish(spark: SparkSession, base: str) -> DataFrame:
     return publishable_lines(read_table(spark, base, "ad_clicks"))
 
 
+# Draw shares are within 1% of the weights from this many clicks on.
+MIN_TWIN_CLICKS = 100_000
+
+
 def _twin_size(spark: SparkSession, base: str) -> int:
-    return read_table(spark, base, "ad_clicks").count()
+    return max(read_table(spark, base, "ad_clicks").count(), MIN_TWIN_CLICKS)
 
 
 def generate_clicks(spark: SparkSession, base: str, n: int | None = None,
@@ -91,7 +95,8 @@ def generate_clicks(spark: SparkSession, base: str, n: int | None = None,
     """Synthetic clicks drawn from the stored city list.
 
     By default the table is a synthetic twin of the stored typed clicks: as many clicks as
-    ``ad_clicks`` holds, spread evenly over the feed's week.
+    ``ad_clicks`` holds (at least 100,000, so that draw shares match the weights within 1%),
+    spread evenly over the feed's week.
     """
     if n is None:
         n = _twin_size(spark, base)
