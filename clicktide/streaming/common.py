@@ -37,8 +37,12 @@ def batch_path(path: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, sort_cols: Sequence[str] = ()) -> None:
-    """Write one micro-batch's rows to its own folder, replacing a failed attempt's output."""
-    out = df.sortWithinPartitions(*sort_cols) if sort_cols else df
+    """Write one micro-batch's rows to its own folder, replacing a failed attempt's output.
+
+    With ``sort_cols`` the rows are range-partitioned and sorted, so the batch's files hold
+    them in that order from the first file to the last.
+    """
+    out = df.orderBy(*sort_cols) if sort_cols else df
     out.write.mode("overwrite").parquet(batch_path(path, batch_id))
 
 
