@@ -119,3 +119,22 @@ def test_mock_feed_lines(spark, odd):
     assert len(rows) == 500
     for r in rows[:50]:
         assert r.value == f"{r.ts_ms},{r.area},{r.city},{r.user_id},{r.ad_id}"
+
+
+def test_landing_offsets_continue_across_appends(spark, scratch):
+    from clicktide.sources.topics import publish_click_lines
+    folder = os.path.join(scratch, f"landing-{uuid.uuid4().hex}")
+    # Made-up click lines for the test.
+    first = spark.createDataFrame([(f"1704110400000,a,b,{i},1",) for i in range(40)],
+                                  "value string")
+    second = spark.createDataFrame([(f"1704110400000,a,b,{i},2",) for i in range(40)],
+                                   "value string")
+    publish_click_lines(first, "ad_log", landing_path=folder)
+    before = {r.partition: r.top for r in spark.read.parquet(folder)
+              .groupBy("partition").agg(F.max("offset").alias("top")).collect()}
+    publish_click_lines(second, "ad_log", landing_path=folder)
+    landed = spark.read.parquet(folder)
+    assert landed.count() == 80
+    assert landed.select("partition", "offset").distinct().count() == 80
+    new = landed.where(F.col("value").cast("string").endswith(",2")).collect()
+    assert all(r.offset > before.get(r.partition, -1) for r in new)
