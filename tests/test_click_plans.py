@@ -97,3 +97,17 @@ def test_click_trend_history_small(spark, scratch, seed):
     folder = _small_ad_log(spark, scratch, seed)
     con = duck_for(folder)
     assert_same(plans.click_trend_history(spark, folder), con, sql.CLICK_TREND_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("hours_back", [0, 5, 30])
+def test_panes_sum_to_the_trend_as_of(spark, odd, hours_back):
+    from pyspark.sql import functions as F
+    records = plans.ad_log(spark, odd)
+    as_of = plans.last_refresh_end(records) - hours_back * 3_600_000
+    trend = plans.click_trend_as_of(spark, odd, as_of_ms=as_of)
+    panes = plans.click_panes(spark, odd).where(
+        (F.col("pane_end_ms") > as_of - 3_600_000) & (F.col("pane_end_ms") <= as_of))
+    summed = panes.groupBy("ad_id", "minute").agg(F.sum("clicks").cast("long").alias("clicks"))
+    assert trend.exceptAll(summed).count() == 0
+    assert summed.exceptAll(trend).count() == 0
+    assert trend.count() > 0
