@@ -79,7 +79,10 @@ def heavy_hitter_summary(df: DataFrame, group_cols: Sequence[str], item_col: str
 
     partials = df.select(*keys).mapInPandas(per_partition, schema)
     if salts is None:
-        salts = max(1, int(math.isqrt(max(df.rdd.getNumPartitions(), 1))))
+        # About sqrt(P) salts for P input partitions, from the session's setting: asking the
+        # DataFrame for its partition count would execute its shuffles an extra time.
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = max(1, math.isqrt(max(partitions, 1)))
     out_schema = T.StructType(list(schema.fields[:-1]))
 
     def merge_group(pdf: pd.DataFrame) -> pd.DataFrame:
