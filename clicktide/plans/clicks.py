@@ -246,7 +246,8 @@ def approx_distinct_users_per_ad_day(spark: SparkSession, base: str,
         _day("ts_ms").alias("day"), "ad_id", "user_id")
     per_ad = clicks.groupBy("day", "ad_id").agg(
         F.count(F.lit(1)).alias("clicks"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("user_id"), lg_config_k)).alias("est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(
+            F.concat(F.lit("="), "user_id"), lg_config_k)).alias("est"))
     users = F.least(F.greatest(F.col("est"), F.lit(1)), F.col("clicks")).cast("long")
     return per_ad.select(_label("day"), "ad_id", "clicks", users.alias("users_est"))
 

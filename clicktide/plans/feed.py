@@ -82,31 +82,23 @@ def click_feed_publish(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Draw shares are within 1% of the weights from this many clicks on.
-MIN_TWIN_CLICKS = 100_000
+DEFAULT_CLICKS = 100_000
 
 
-def _twin_size(spark: SparkSession, base: str) -> int:
-    return max(read_table(spark, base, "ad_clicks").count(), MIN_TWIN_CLICKS)
-
-
-def generate_clicks(spark: SparkSession, base: str, n: int | None = None,
+def generate_clicks(spark: SparkSession, base: str, n: int = DEFAULT_CLICKS,
                     seed: int = DEFAULT_SEED, start_ms: int = FEED_START_MS,
                     step_ms: int | None = None) -> DataFrame:
     """Synthetic clicks drawn from the stored city list.
 
-    By default the table is a synthetic twin of the stored typed clicks: as many clicks as
-    ``ad_clicks`` holds (at least 100,000, so that draw shares match the weights within 1%),
-    spread evenly over the feed's week.
+    By default the clicks are spread evenly over the feed's week.
     """
-    if n is None:
-        n = _twin_size(spark, base)
     if step_ms is None:
         step_ms = max(1, FEED_SPAN_MS // max(n, 1))
     cities = read_table(spark, base, "cities")
     return generate.generate_clicks(spark, cities, n, seed, start_ms, step_ms)
 
 
-def mock_click_feed(spark: SparkSession, base: str, n: int | None = None,
+def mock_click_feed(spark: SparkSession, base: str, n: int = DEFAULT_CLICKS,
                     seed: int = DEFAULT_SEED, start_ms: int = FEED_START_MS,
                     step_ms: int | None = None) -> DataFrame:
     """Synthetic clicks with their click lines, ready to publish."""

@@ -140,7 +140,8 @@ def approx_distinct_words_per_hour(spark: SparkSession, base: str,
                           F.explode_outer(split_tokens(F.col("value"), SPACE)).alias("token"))
     per_hour = tokens.groupBy("hour_start_ms").agg(
         F.count("token").alias("tokens"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("token"), lg_config_k)).alias("est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(
+            F.concat(F.lit("="), "token"), lg_config_k)).alias("est"))
     return per_hour.select("hour_start_ms", "tokens",
                            F.least(F.col("est"), F.col("tokens")).cast("long").alias("words_est"))
 

@@ -20,8 +20,6 @@ from clicktide.functions.clicks import encode_line
 # Inclusive ranges of the drawn user and ad ids.
 USER_RANGE = (100, 105)
 AD_RANGE = (1, 5)
-# The largest city list the generator broadcasts to every task.
-MAX_BROADCAST_CITIES = 100_000
 
 
 def _validate(cities: DataFrame) -> tuple[int, int]:
@@ -54,7 +52,7 @@ def _draw(seed: int, field: str, modulus: int) -> F.Column:
 
 
 def _city_ranges(cities: DataFrame) -> DataFrame:
-    # The list is bounded (checked before use), so ordering it in one window is cheap.
+    # Four short columns for each city: one task orders them.
     order = Window.orderBy("city_id", "city_name", "area", "weight").rowsBetween(
         Window.unboundedPreceding, 0)
     return cities.select(
@@ -67,9 +65,6 @@ def generate_clicks(spark: SparkSession, cities: DataFrame, n: int, seed: int,
                     start_ms: int, step_ms: int, num_partitions: int | None = None) -> DataFrame:
     """``n`` synthetic clicks: id, ts_ms = start_ms + id * step_ms, area, city, user_id, ad_id."""
     count, total = _validate(cities)
-    if count > MAX_BROADCAST_CITIES:
-        raise ValueError(f"city list of {count} rows exceeds the broadcast bound "
-                         f"{MAX_BROADCAST_CITIES}")
     width = max(1, total // (4 * count))
     ranges = _city_ranges(cities).where(F.col("hi") > F.col("lo"))
     buckets = ranges.select(
@@ -86,7 +81,7 @@ def generate_clicks(spark: SparkSession, cities: DataFrame, n: int, seed: int,
         (F.lit(AD_RANGE[0]) + _draw(seed, "ad", AD_RANGE[1] - AD_RANGE[0] + 1))
         .cast("string").alias("ad_id"))
     draws = draws.withColumn("bucket", F.floor(F.col("r") / width).cast("long"))
-    joined = draws.join(F.broadcast(buckets), "bucket").where(
+    joined = draws.join(buckets, "bucket").where(
         (F.col("r") >= F.col("lo")) & (F.col("r") < F.col("hi")))
     return joined.select("id", "ts_ms", "area", F.col("city_name").alias("city"), "user_id",
                          "ad_id")

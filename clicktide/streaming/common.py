@@ -11,25 +11,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicktide.operators.records import TOPIC_RECORD_KEYS
 
 # Production cadence of the jobs: a micro-batch every three seconds.
 BATCH_TRIGGER = {"processingTime": "3 seconds"}
-# How long a record identity is remembered to drop re-read copies.
-DEDUPE_HORIZON = "1 hour"
 
 
-def distinct_stream_records(records: DataFrame, keys: Sequence[str] = TOPIC_RECORD_KEYS,
-                            horizon: str = DEDUPE_HORIZON) -> DataFrame:
+def distinct_stream_records(records: DataFrame, keys: Sequence[str] = TOPIC_RECORD_KEYS
+                            ) -> DataFrame:
     """Drop re-read copies of topic records across micro-batches.
 
-    Identities are kept in the state store for ``horizon`` past the newest record time, so
-    state stays bounded.  A copy re-read later than that is older than the watermark and is
-    dropped as late, which is again what a copy should be.
+    No record is ever too late: partitions are read at different speeds, and a backlog can
+    lie hours behind.  The state store therefore keeps the key of every record; for long-lived
+    streams set the RocksDB state store, which holds it on disk.
     """
-    return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(list(keys))
+    return records.dropDuplicates(list(keys))
 
 
 def batch_path(path: str, batch_id: int) -> str:
@@ -51,6 +50,16 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_counts(spark: SparkSession, path: str, keys: Sequence[str], count_col: str = "n"
+                ) -> DataFrame:
+    """Totals per key of the counts that micro-batches appended under ``path``.
+
+    A time bucket or window may be split between micro-batches; each adds its own share.
+    """
+    return read_batches(spark, path).groupBy(*keys).agg(
+        F.sum(count_col).cast("long").alias(count_col))
+
+
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
           name: str | None = None) -> StreamingQuery:
     """Start a query with its own checkpoint and the given trigger (default: every 3 s)."""

@@ -19,7 +19,7 @@ from clicktide.sources.tables import QUEUED_VALUE_SCHEMA, TEXT_LINE_SCHEMA, TOPI
 from clicktide.sources.topics import read_topic_files
 from clicktide.streaming import clicks as click_streams
 from clicktide.streaming import words as word_streams
-from clicktide.streaming.common import drain, read_batches
+from clicktide.streaming.common import drain, read_batches, read_counts
 
 DRAIN = {"availableNow": True}
 T0 = dt.datetime(2024, 1, 2, 10, 0, 0, tzinfo=dt.timezone.utc)
@@ -109,11 +109,31 @@ def test_word_counts_across_batches(spark):
     running = {(r.word, r.n) for r in spark.read.parquet(f"{root}/run").collect()}
     assert running == {("a", 2), ("b", 2), ("c", 1)}
     sliding = {(r.window_end_ms - t0, r.word, r.n)
-               for r in read_batches(spark, f"{root}/slide").collect()}
+               for r in read_counts(spark, f"{root}/slide", ["window_end_ms", "word"]).collect()}
     assert sliding == {(3000, "a", 2), (3000, "b", 1),
                        (6000, "a", 2), (6000, "b", 2), (6000, "c", 1)}
 
 
+def test_late_records_and_cut_buckets_count(spark):
+    """A new record far behind the newest counts once; its copy doesn't, also after a restart.
+    Two micro-batches within one window add up."""
+    root = scratch_dir(spark, "test-late")
+    landing = f"{root}/in"
+    click = ["1704110400000,north,Valmora,100,1"]
+    late = _records(click, 50, -36_000)
+    for rows in (_records(click, 0, 1), _records(click, 1, 3) + late, late):
+        _land(spark, rows, TOPIC_SCHEMA, landing)
+        records = read_topic_files(spark, landing, 1)
+        drain(click_streams.start_click_tail(records, f"{root}/tail", f"{root}/cp1", trigger=DRAIN),
+              click_streams.start_click_trend(records, f"{root}/panes", f"{root}/now", f"{root}/bad",
+                                              f"{root}/cp2", f"{root}/windows", trigger=DRAIN))
+    assert sorted(r.offset for r in spark.read.parquet(f"{root}/tail").collect()) == [0, 1, 50]
+    t0 = int(T0.timestamp() * 1000)
+    windows = {r.window_end_ms - t0: r.clicks for r in read_counts(
+        spark, f"{root}/windows", ["window_end_ms", "ad_id", "minute"], "clicks").collect()}
+    assert windows == {6000: 2} | {6000 * i - 36_000_000: 1 for i in range(1, 601)}
+
+
 def test_queue_drains_every_dataset_once(spark):
     root = scratch_dir(spark, "test-queue")
     landing = f"{root}/queue"
@@ -159,13 +179,14 @@ def test_line_feed_source_skips_null_lines(spark):
     landing = f"{root}/in"
     rows_a = [(1, "receiver", _at(0.1), "b\ta c\tB\tb"), (2, "receiver", _at(0.2), None)]
     rows_b = [(3, "receiver", _at(3.3), "")]
-    for seq, rows in enumerate([rows_a, rows_b]):
-        spark.createDataFrame(rows, TEXT_LINE_SCHEMA).coalesce(1).write.parquet(
-            os.path.join(landing, f"{seq:06d}"))
     spark.dataSource.register(LineFeedSource)
-    stream = spark.readStream.format("linefeed").option("path", landing).load()
-    drain(word_streams.start_batch_word_count(stream, f"{root}/out", f"{root}/cp", sep="\t",
-                                              trigger=DRAIN))
+    # The second file's name sorts before the first one's.
+    for name, rows in (("b", rows_a), ("a", rows_b)):
+        spark.createDataFrame(rows, TEXT_LINE_SCHEMA).coalesce(1).write.parquet(
+            os.path.join(landing, name))
+        stream = spark.readStream.format("linefeed").option("path", landing).load()
+        drain(word_streams.start_batch_word_count(stream, f"{root}/out", f"{root}/cp", sep="\t",
+                                                  trigger=DRAIN))
     t0 = int(T0.timestamp() * 1000)
     got = {(r.batch_start_ms - t0, r.word, r.n)
            for r in read_batches(spark, f"{root}/out").collect()}
