@@ -6,6 +6,10 @@ filter needs.  Documents whose prefix holds frequent shingles, and so would cost
 candidates, get longer prefixes, and must share more of them before they are compared.  With
 more shared shingles than frequent ones, frequent ones needn't be paired at all.
 
+Documents that may share frequent shingles only are crowded.  Their whole sets are ordered anew,
+by how many crowded documents have a shingle, so that prefixes hold the rarest ones: a passage
+that many texts quote no longer makes candidates of them.
+
 Candidates are first compared with one document of each shingle's bucket only.  Pairs that this
 has already put into one class aren't compared again, which spares large groups of copies.
 """
@@ -15,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from clicktide.llm.components import connected_components, stored
 from clicktide.llm.words import BLANKS, mix, slices, utf8, word_hashes
@@ -55,6 +59,11 @@ def needed(size):
     return (SIMILARITY * size + 99) // 100
 
 
+def needed_sql(size: str) -> Column:
+    """``needed`` for a column."""
+    return F.expr(f"({SIMILARITY} * {size} + 99) div 100")
+
+
 def describe(texts: list[bytes]) -> list[tuple[int, int, int, np.ndarray]]:
     """Size, set id, shared shingles asked for, and prefix of each text's set.
 
@@ -116,33 +125,81 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         "a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def remaining_pairs(buckets: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of sets in different classes that share as many prefix shingles as they must."""
-    by_token = Window.partitionBy("token")
-    placed = buckets.join(classes, buckets.key == classes.node, "left").select(
-        "token", "key", "members", F.coalesce("component", "key").alias("class"))
-    mixed = stored(placed.select("*", (F.min("class").over(by_token) < F.max("class").over(
-        by_token)).alias("mixed")).where("mixed").drop("mixed"), "mixed-buckets")
-    frequent = F.col("members") > FREQUENT
-    hot = mixed.where(frequent).groupBy("key").agg(F.count("*").alias("hot"))
-    facts = sets.join(hot, "key", "left").select(
-        "key", "shared", "size", F.coalesce("hot", F.lit(0)).alias("hot"))
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("token", F.col("key").alias(name), F.col("class").alias(f"class_{name}"))
-
-    rare = side(mixed.where(~frequent), "a").join(side(mixed.where(~frequent), "b"), "token").where(
-        "a < b and class_a <> class_b").groupBy("a", "b").agg(F.count("*").alias("n"))
-    for name in ("a", "b"):
-        rare = rare.join(facts.select(F.col("key").alias(name), F.col("shared").alias(f"shared_{name}"),
-                                      F.col("hot").alias(f"hot_{name}")), name)
-    rare = rare.where(F.col("n") + F.least("hot_a", "hot_b") >= F.least("shared_a", "shared_b"))
-    # Only a set with as many frequent shingles as it must share can have a partner by these alone.
-    full = facts.where("hot >= shared").select("key")
-    often = side(mixed.where(frequent).join(full, "key", "left_semi"), "a").join(
-        side(mixed.where(frequent), "b"), "token").where("class_a <> class_b").groupBy(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("n"))
-    return rare.select("a", "b").unionByName(often.select("a", "b")).distinct()
+def crowded_sets(texts: DataFrame) -> DataFrame:
+    """A row for each shingle of these sets that another one has too.
+
+    ``place`` counts a set's shingles from the rarest to the most frequent one among these sets;
+    ``alone`` is how many of them no other set has.
+    """
+    def run(batches):
+        for batch in batches:
+            column = utf8(batch.column(2).to_pylist())
+            for part in slices([len(t) for t in column]):
+                sets = shingle_sets(column[part])
+                rows = np.repeat(np.arange(part.start, part.stop), [len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
+                     pa.array(np.concatenate(sets).view(np.int64))], ["key", "size", "token"])
+
+    tokens = stored(texts.select("key", "size", "text").mapInArrow(
+        run, "key long, size long, token long"), "crowded-shingles")
+    counts = tokens.groupBy("token").agg(F.count("*").alias("members"))
+    ordered = tokens.join(counts, "token").groupBy("key", "size").agg(
+        F.sort_array(F.collect_list(F.struct("members", "token"))).alias("order"),
+        F.count_if(F.col("members") == 1).alias("alone"))
+    return stored(ordered.select("key", "size", "alone", F.posexplode("order").alias("place", "of"))
+                  .where("of.members > 1").select("key", "size", "alone", "place", "of.token"),
+                  "crowded-sets")
+
+
+#: Shingles that similar sets ``a`` and ``b`` have in common, at the least.
+OVERLAP = f"({SIMILARITY} * (size_a + size_b) + {99 + SIMILARITY}) div {100 + SIMILARITY}"
+
+
+def central_links(crowded: DataFrame) -> DataFrame:
+    """Links of sets to the most central one of those that share a shingle.
+
+    The text from which a group of copies was edited has no shingle of its own, so that most
+    of the group is similar to it.
+    """
+    central = crowded.groupBy("token").agg(
+        F.min(F.struct("alone", -F.col("size"), "key")).getField("key").alias("b"),
+        F.min_by("size", F.struct("alone", -F.col("size"), "key")).alias("size_b"))
+    return crowded.join(central, "token").where("key <> b").groupBy(
+        F.col("key").alias("a"), "b", F.col("size").alias("size_a"), "size_b").agg(
+        F.count("*").alias("n")).where(f"n >= {OVERLAP}").select("a", "b")
+
+
+def with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    return rows.join(classes, rows.key == classes.node, "left").withColumn(
+        "class", F.coalesce("component", "key")).drop("node", "component")
+
+
+def two_sides(rows: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of rows that have a token in common, but not the class."""
+    a, b = (rows.select("token", *(F.col(c).alias(name if c == "key" else f"{c}_{name}")
+                                   for c in rows.columns if c != "token")) for name in "ab")
+    return a.join(b, "token").where("a < b and class_a <> class_b")
+
+
+def rare_pairs(buckets: DataFrame, classes: DataFrame, facts: DataFrame) -> DataFrame:
+    """Pairs of sets in different classes that share as many prefix shingles as they must, at
+    least one of them not frequent."""
+    pairs = two_sides(with_class(buckets.where(F.col("members") <= FREQUENT).select(
+        "token", "key"), classes)).groupBy("a", "b").agg(F.count("*").alias("n"))
+    for name in "ab":
+        pairs = pairs.join(facts.select(*(F.col(c).alias(name if c == "key" else f"{c}_{name}")
+                                          for c in ("key", "shared", "hot"))), name)
+    return pairs.where("n + least(hot_a, hot_b) >= least(shared_a, shared_b)").select("a", "b")
+
+
+def crowded_pairs(crowded: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of crowded sets in different classes that share enough of their rarest shingles."""
+    prefix = crowded.where(F.col("place") < F.col("size") - needed_sql("size") + SHARED)
+    return two_sides(with_class(prefix, classes).drop("alone")).where(
+        f"greatest(place_a - size_a, place_b - size_b) < {SHARED} - {OVERLAP}").groupBy(
+        "a", "b", "size_a", "size_b").agg(F.count("*").alias("n")).where(
+        f"n >= least({SHARED}, {OVERLAP})").select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -164,20 +221,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             "token", "key", F.count("*").over(by_token).alias("members"),
             F.min("key").over(by_token).alias("low"), F.max("key").over(by_token).alias("high"))
         .where("members > 1"), "buckets")
+    hot = F.count_if(F.col("members") > FREQUENT).alias("hot")
+    facts = stored(buckets.groupBy("key").agg(hot).join(sets, "key"), "set-facts")
+    texts = stored(docs.select("doc_id", "text").join(
+        facts, F.col("doc_id") == F.col("first")).select("key", "size", "hot", "text"),
+        "compared-texts")
 
     def hubs(hub: str) -> DataFrame:
-        return buckets.where(F.col("key") != F.col(hub)).groupBy(
+        return buckets.where(F.col("members") <= FREQUENT).where(F.col("key") != F.col(hub)).groupBy(
             F.col("key").alias("a"), F.col(hub).alias("b")).agg(F.count("*").alias("n"))
 
     chosen = hubs("low").unionByName(hubs("high")).join(
-        sets.select(F.col("key").alias("a"), "shared"), "a").where("n >= shared").select(
+        facts.select(F.col("key").alias("a"), "shared", "hot"), "a").where(
+        "n + hot >= shared").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    members = buckets.select("key").distinct().join(sets, "key").select("key", "first", "size")
-    texts = stored(docs.select("doc_id", "text").join(
-        members, F.col("doc_id") == F.col("first")).select("key", "size", "text"), "compared-texts")
-    links = stored(similar(chosen, texts), "links")
+    # Sets that share frequent shingles only must have as many of them as any two sets share.
+    crowded = crowded_sets(texts.where(F.col("hot") >= F.least(F.lit(SHARED), needed_sql("size"))))
+    links = stored(similar(chosen, texts).unionByName(central_links(crowded)), "links")
     classes = connected_components(links)
-    more = stored(similar(remaining_pairs(buckets, classes, sets), texts), "more-links")
+    pairs = rare_pairs(buckets, classes, facts).unionByName(crowded_pairs(crowded, classes))
+    more = stored(similar(pairs.distinct(), texts), "more-links")
     classes = connected_components(links.unionByName(more))
     placed = described.join(classes, described.key == classes.node, "left").select(
         "doc_id", "size", F.when(F.col("size") > 0, F.coalesce("component", "key")).alias("class"))
