@@ -125,6 +125,22 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         "a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def crowded_keys(buckets: DataFrame, facts: DataFrame) -> DataFrame:
+    """Sets that can have a similar one with which they share frequent prefix shingles only.
+
+    Of two such sets, the one that must share fewer has as many frequent shingles as that.  The
+    other has these too, and a size near to it.
+    """
+    frequent = buckets.where(F.col("members") > FREQUENT).select("token", "key").join(
+        facts.select("key", "size", "shared", "hot"), "key")
+    sizes = frequent.where("hot >= shared").groupBy("token").agg(
+        F.min("size").alias("least"), F.max("size").alias("most"))
+    return frequent.join(sizes, "token").where(
+        f"100 * size >= {SIMILARITY} * least and {SIMILARITY} * size <= 100 * most").groupBy(
+        "key", "size").agg(F.count("*").alias("n")).where(
+        F.col("n") >= F.least(F.lit(SHARED), needed_sql("size"))).select("key")
+
+
 def crowded_sets(texts: DataFrame) -> DataFrame:
     """A row for each shingle of these sets that another one has too.
 
@@ -154,6 +170,8 @@ def crowded_sets(texts: DataFrame) -> DataFrame:
 
 #: Shingles that similar sets ``a`` and ``b`` have in common, at the least.
 OVERLAP = f"({SIMILARITY} * (size_a + size_b) + {99 + SIMILARITY}) div {100 + SIMILARITY}"
+#: Whether they can have so many, as no other set has some of their shingles.
+ABLE = f"least(size_a - alone_a, size_b - alone_b) >= {OVERLAP}"
 
 
 def central_links(crowded: DataFrame) -> DataFrame:
@@ -162,9 +180,9 @@ def central_links(crowded: DataFrame) -> DataFrame:
     The text from which a group of copies was edited has no shingle of its own, so that most
     of the group is similar to it.
     """
-    central = crowded.groupBy("token").agg(
-        F.min(F.struct("alone", -F.col("size"), "key")).getField("key").alias("b"),
-        F.min_by("size", F.struct("alone", -F.col("size"), "key")).alias("size_b"))
+    order = F.struct("alone", -F.col("size"), "key")
+    central = crowded.groupBy("token").agg(F.min_by("key", order).alias("b"),
+                                           F.min_by("size", order).alias("size_b"))
     return crowded.join(central, "token").where("key <> b").groupBy(
         F.col("key").alias("a"), "b", F.col("size").alias("size_a"), "size_b").agg(
         F.count("*").alias("n")).where(f"n >= {OVERLAP}").select("a", "b")
@@ -194,12 +212,15 @@ def rare_pairs(buckets: DataFrame, classes: DataFrame, facts: DataFrame) -> Data
 
 
 def crowded_pairs(crowded: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of crowded sets in different classes that share enough of their rarest shingles."""
-    prefix = crowded.where(F.col("place") < F.col("size") - needed_sql("size") + SHARED)
-    return two_sides(with_class(prefix, classes).drop("alone")).where(
-        f"greatest(place_a - size_a, place_b - size_b) < {SHARED} - {OVERLAP}").groupBy(
-        "a", "b", "size_a", "size_b").agg(F.count("*").alias("n")).where(
-        f"n >= least({SHARED}, {OVERLAP})").select("a", "b")
+    """Pairs of crowded sets in different classes that share one of their rarest shingles.
+
+    With rare shingles first, one is enough to tell: the rest of both sets after it must still
+    hold all others that they have to share.
+    """
+    prefix = crowded.where(F.col("place") <= F.col("size") - needed_sql("size"))
+    return two_sides(with_class(prefix, classes)).where(
+        f"least(size_a - place_a, size_b - place_b) >= {OVERLAP} and {ABLE}").select(
+        "a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -224,7 +245,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     hot = F.count_if(F.col("members") > FREQUENT).alias("hot")
     facts = stored(buckets.groupBy("key").agg(hot).join(sets, "key"), "set-facts")
     texts = stored(docs.select("doc_id", "text").join(
-        facts, F.col("doc_id") == F.col("first")).select("key", "size", "hot", "text"),
+        facts, F.col("doc_id") == F.col("first")).select("key", "size", "text"),
         "compared-texts")
 
     def hubs(hub: str) -> DataFrame:
@@ -235,8 +256,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         facts.select(F.col("key").alias("a"), "shared", "hot"), "a").where(
         "n + hot >= shared").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    # Sets that share frequent shingles only must have as many of them as any two sets share.
-    crowded = crowded_sets(texts.where(F.col("hot") >= F.least(F.lit(SHARED), needed_sql("size"))))
+    crowded = crowded_sets(texts.join(crowded_keys(buckets, facts), "key", "left_semi"))
     links = stored(similar(chosen, texts).unionByName(central_links(crowded)), "links")
     classes = connected_components(links)
     pairs = rare_pairs(buckets, classes, facts).unionByName(crowded_pairs(crowded, classes))
