@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions import clicks as rules
-from clicktide.functions.clock import epoch_ms, hour_of_day, minute_label, unix_day
+from clicktide.functions.clock import day_of, epoch_ms, minute_label, unix_day
 from clicktide.operators.records import RECORD_KEYS, distinct_records
 
 CLICK_COLUMNS = ("ts_ms", "area", "city", "user_id", "ad_id")
@@ -99,6 +99,18 @@ def record_outcomes(records: DataFrame, keys: Sequence[str] = RECORD_KEYS) -> Da
     return distinct_records(outcome, keys)
 
 
-def event_hour(clicks: DataFrame) -> DataFrame:
-    """Add the UTC hour of day of the event time."""
-    return clicks.withColumn("hour", hour_of_day(F.col("ts_ms")))
+def compare_rejects(quarantine: DataFrame, records: DataFrame) -> DataFrame:
+    """Records that a stream set aside against those that ``click_rejects`` lists.
+
+    Counts both, and the ``unmatched`` ones that only one side has under a reason, for each UTC
+    ``day`` of the record time and ``reason``.  A record counts once per side.
+    """
+    outcomes = record_outcomes(records).where("reason <> 'valid'")
+    columns = [*RECORD_KEYS, "arrival_ms", "reason"]
+    both = quarantine.select(*columns, F.lit(1).alias("set_aside"), F.lit(0).alias("listed")).unionByName(
+        outcomes.select(*columns, F.lit(0).alias("set_aside"), F.lit(1).alias("listed")))
+    per_record = both.groupBy(*columns).agg(F.max("set_aside").alias("set_aside"),
+                                            F.max("listed").alias("listed"))
+    return per_record.groupBy(day_of(F.col("arrival_ms")).cast("string").alias("day"), "reason").agg(
+        F.sum("set_aside").alias("quarantined"), F.sum("listed").alias("rejected"),
+        F.count_if(F.col("set_aside") != F.col("listed")).alias("unmatched"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.clock import DAY_MS, HOUR_MS, floor_div, floor_to, unix_day
+from clicktide.functions.clock import DAY_MS, HOUR_MS, day_of, floor_div, floor_to, unix_day
 from clicktide.operators.parse import typed_clicks
 from clicktide.operators.records import RECORD_KEYS
 from clicktide.operators.running_topk import running_changes, running_top_k
@@ -24,10 +24,6 @@ SESSION_GAP_MS = 1_800_000
 HOUR_PLACES = 10_000_000_000
 
 
-def _day_of(ms_col: str) -> F.Column:
-    return F.date_from_unix_date(unix_day(F.col(ms_col)))
-
-
 def ad_area_share_trend(spark: SparkSession, base: str) -> DataFrame:
     """Each ad's share of its area's clicks per hour, beside its share an hour earlier.
 
@@ -90,7 +86,7 @@ def abuse_filtered_clicks(spark: SparkSession, base: str, max_clicks: int = 5,
     """
     path = blocked_path or scratch_dir(spark, "blocked-users")
     per_user = typed_clicks(read_table(spark, base, "ad_log"), ["ts_ms", "ad_id", "user_id"]).groupBy(
-        _day_of("ts_ms").alias("day"), "ad_id", "user_id").agg(F.count(F.lit(1)).alias("clicks"))
+        day_of(F.col("ts_ms")).alias("day"), "ad_id", "user_id").agg(F.count(F.lit(1)).alias("clicks"))
     per_user.where(F.col("clicks") > max_clicks).groupBy("day", "user_id").agg(
         F.max("clicks").alias("most_clicks")).write.mode("overwrite").parquet(path)
     blocked = spark.read.parquet(path).select("day", "user_id", F.lit(True).alias("blocked"))
@@ -109,7 +105,7 @@ def top_ads_rank_changes(spark: SparkSession, base: str, k: int = 3) -> DataFram
     counts = typed_clicks(read_table(spark, base, "ad_log"),
                           ["arrival_ms", "ts_ms", "area", "ad_id"]).groupBy(
         bucket_start(F.col("arrival_ms"), BATCH_MS).alias("batch_start_ms"),
-        _day_of("ts_ms").alias("day"), "area", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
+        day_of(F.col("ts_ms")).alias("day"), "area", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
     totals = running_changes(counts, group, "ad_id", "batch_start_ms", "clicks")
     tops = running_top_k(totals, group, "ad_id", "batch_start_ms", "clicks", k)
     in_order = Window.partitionBy(*group).orderBy("batch_start_ms")
@@ -138,7 +134,7 @@ def late_click_rank_changes(spark: SparkSession, base: str, k: int = 3) -> DataF
     clicks = typed_clicks(read_table(spark, base, "ad_log"),
                           ["arrival_ms", "ts_ms", "area", "ad_id"], [*RECORD_KEYS, "timestamp"])
     dated = clicks.withColumns({
-        "day": _day_of("ts_ms"),
+        "day": day_of(F.col("ts_ms")),
         "late": F.col("arrival_ms") >= (unix_day(F.col("ts_ms")) + 1).cast("long") * DAY_MS})
     on_time = dated.where("not late").groupBy(*group, "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
     hour = floor_div(F.col("arrival_ms"), HOUR_MS)

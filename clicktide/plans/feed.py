@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.clicks import encode_line, encode_reject_reason
 from clicktide.functions.clock import minute_label, unix_day
+from clicktide.session import scratch_dir
 from clicktide.sources import generate
 from clicktide.sources.tables import read_table
 from clicktide.sources.topics import publish_click_lines
@@ -20,6 +21,7 @@ from clicktide.sources.topics import publish_click_lines
 FEED_START_MS = 1709510400000
 FEED_SPAN_MS = 7 * 86_400_000
 DEFAULT_SEED = 42
+CLICK_TOPIC = "ad_log"
 
 _FIELDS = ("ts_ms", "area", "city", "user_id", "ad_id")
 
@@ -74,11 +76,15 @@ def click_time_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def click_feed_publish(spark: SparkSession, base: str) -> DataFrame:
-    """The records that publishing the stored typed clicks sends to the click topic.
+    """Publish the stored typed clicks to the click topic, and return what was sent.
 
-    ``clicktide.sources.topics.publish_click_lines`` sends them and quarantines the rest.
+    The records land in a new folder under the session's shared one, beside a quarantine of the
+    clicks that have no line.  ``publish_typed_clicks`` sends to brokers or a given folder.
     """
-    return publishable_lines(read_table(spark, base, "ad_clicks"))
+    clicks, folder = read_table(spark, base, "ad_clicks"), scratch_dir(spark, "published-clicks")
+    publish_typed_clicks(clicks, CLICK_TOPIC, f"{folder}/quarantine",
+                         landing_path=f"{folder}/landing")
+    return publishable_lines(clicks)
 
 
 # Draw shares are within 1% of the weights from this many clicks on.
@@ -101,8 +107,14 @@ def generate_clicks(spark: SparkSession, base: str, n: int = DEFAULT_CLICKS,
 def mock_click_feed(spark: SparkSession, base: str, n: int = DEFAULT_CLICKS,
                     seed: int = DEFAULT_SEED, start_ms: int = FEED_START_MS,
                     step_ms: int | None = None) -> DataFrame:
-    """Synthetic clicks with their click lines, ready to publish."""
-    return generate.mock_click_lines(generate_clicks(spark, base, n, seed, start_ms, step_ms))
+    """Publish synthetic clicks to the click topic, and return them with their click lines.
+
+    The records land in a new folder under the session's shared one.
+    """
+    lines = generate.mock_click_lines(generate_clicks(spark, base, n, seed, start_ms, step_ms))
+    publish_click_lines(lines.select("value"), CLICK_TOPIC,
+                        landing_path=f"{scratch_dir(spark, 'mock-clicks')}/landing")
+    return lines
 
 
 def city_draw_shares(spark: SparkSession, base: str) -> DataFrame:

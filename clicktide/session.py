@@ -58,11 +58,7 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder.
 
-    Raises when the session has no checkpoint folder: silently writing to a local temporary
-    folder would break on a cluster.
+    A session without one uses the warehouse, which its executors share too.
     """
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for job scratch space")
+    root = checkpoint_root(spark) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -50,6 +50,20 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def newest_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The last batch (below ``before``) whose folder under ``path`` was written to the end."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return None
+    names = [entry.getPath().getName() for entry in files.listStatus(folder)]
+    batches = sorted((int(name.split("=")[1]) for name in names if name.startswith("batch_id=")),
+                     reverse=True)
+    return next((b for b in batches if (before is None or b < before) and files.exists(
+        jvm.org.apache.hadoop.fs.Path(f"{batch_path(path, b)}/_SUCCESS"))), None)
+
+
 def read_counts(spark: SparkSession, path: str, keys: Sequence[str], count_col: str = "n"
                 ) -> DataFrame:
     """Totals per key of the counts that micro-batches appended under ``path``.
