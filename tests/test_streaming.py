@@ -10,8 +10,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from clicktide.operators.parse import compare_rejects
 from clicktide.session import scratch_dir
 from clicktide.sources import queue as queue_source
 from clicktide.sources.linefeed import LineFeedSource
@@ -19,7 +21,7 @@ from clicktide.sources.tables import QUEUED_VALUE_SCHEMA, TEXT_LINE_SCHEMA, TOPI
 from clicktide.sources.topics import read_topic_files
 from clicktide.streaming import clicks as click_streams
 from clicktide.streaming import words as word_streams
-from clicktide.streaming.common import drain, read_batches, read_counts
+from clicktide.streaming.common import drain, newest_batch, read_batches, read_counts
 
 DRAIN = {"availableNow": True}
 T0 = dt.datetime(2024, 1, 2, 10, 0, 0, tzinfo=dt.timezone.utc)
@@ -220,3 +222,63 @@ def test_command_line_top_ads(spark):
           "--output", f"{root}/ranks", "--available-now"])
     assert _ranked(spark, f"{root}/ranks")[("2024-01-01", "north")] == [
         ("1", 2), ("2", 1), ("3", 1)]
+
+
+def test_command_line_words_and_queue(spark, capfd):
+    from clicktide.streaming.__main__ import main
+    root = scratch_dir(spark, "test-cli-words")
+    spark.createDataFrame([("a b a",), ("b",)], "value string").coalesce(1).write.text(f"{root}/in")
+    main(["word-count", "--landing", f"{root}/in", "--checkpoint", f"{root}/cp",
+          "--output", f"{root}/out", "--available-now", "--print"])
+    counts = word_streams.read_batch_word_count(spark, f"{root}/out").collect()
+    assert sorted((r.word, r.n) for r in counts) == [("a", 2), ("b", 2)]
+    assert "a b a" in capfd.readouterr().out
+    queue_source.enqueue(spark.createDataFrame([(1, _at(0), 7), (1, _at(0), 7)],
+                                               QUEUED_VALUE_SCHEMA), f"{root}/queue")
+    main(["queue-count", "--landing", f"{root}/queue", "--checkpoint", f"{root}/queue-cp",
+          "--output", f"{root}/values", "--available-now"])
+    assert [(r.value, r.n) for r in read_batches(spark, f"{root}/values").collect()] == [(7, 2)]
+
+
+def test_command_line_refuses_unknown_jobs_and_missing_input():
+    from clicktide.streaming.__main__ import parse_args
+    for argv in (["no-such-job", "--landing", "x"], ["word-count", "--servers", "x"]):
+        with pytest.raises(SystemExit):
+            parse_args([*argv, "--checkpoint", "cp", "--output", "out"])
+
+
+def test_top_ads_retry_and_old_snapshots(spark):
+    """A batch that runs again after its output was written leaves the same ranking."""
+    root = scratch_dir(spark, "test-snapshots")
+    landing = f"{root}/in"
+
+    def run():
+        drain(*click_streams.start_top_ads(read_topic_files(spark, landing, 1), f"{root}/snap",
+                                           f"{root}/bad", f"{root}/cp", trigger=DRAIN))
+
+    for i in range(7):
+        _land(spark, _records(BATCH0[:1] + BATCH0[2:3 + i % 3], 100 * i, i), TOPIC_SCHEMA, landing)
+    run()
+    before = _ranked(spark, f"{root}/snap")
+    assert before[("2024-01-01", "north")] == [("1", 7), ("2", 7), ("3", 4)]
+    last = newest_batch(spark, f"{root}/snap")
+    assert last == 6
+    assert newest_batch(spark, f"{root}/snap", before=2) is None
+    # Without its commit mark, Spark runs the last batch again.
+    for mark in (str(last), f".{last}.crc"):
+        os.remove(f"{root}/cp/ranks/commits/{mark}".removeprefix("file:"))
+    run()
+    assert _ranked(spark, f"{root}/snap") == before
+
+
+def test_quarantine_against_reject_list(spark):
+    records = spark.createDataFrame(_records(["no click", "x,a,b,1,2", BATCH0[0]], 0, 1),
+                                    TOPIC_SCHEMA)
+    # The made-up quarantine holds one record twice, lacks the other, and has a valid one.
+    arrival = int(_at(1).timestamp() * 1000)
+    quarantine = spark.createDataFrame(
+        [(0, 0, arrival, "fields"), (0, 0, arrival, "fields"), (0, 2, arrival, "ts")],
+        "partition int, offset long, arrival_ms long, reason string")
+    got = compare_rejects(quarantine, records).orderBy("reason").collect()
+    assert [tuple(r) for r in got] == [("2024-01-02", "fields", 1, 1, 0),
+                                       ("2024-01-02", "ts", 1, 1, 2)]
