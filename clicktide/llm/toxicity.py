@@ -22,25 +22,46 @@ from clicktide.sources.tables import read_table
 N_FEATURES = 1 << 18
 #: Labelled documents of either label that the model is fitted to.
 SAMPLE = 1500
+#: Share of the documents with a telling word that are toxic.
+PURE = 0.985
 #: Documents from this score on count as toxic.
 THRESHOLD = 0.3
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()),
                                   T.StructField("end", T.IntegerType())]))
 
 
+def chances(sizes: int, share: float) -> np.ndarray:
+    """How likely ``PURE`` of 0, 1, ... ``sizes`` - 1 documents are toxic by chance, if ``share`` of all are."""
+    n = np.arange(sizes)
+    least, logs = np.ceil(PURE * n).astype(int), np.append(0, np.cumsum(np.log(np.arange(1, sizes))))
+    out = np.zeros(sizes)
+    for clean in range((n - least).max(initial=0) + 1):
+        some = n[least + clean <= n]
+        out[some] += np.exp(logs[some] - logs[some - clean] - logs[clean]
+                            + (some - clean) * np.log(share)) * (1 - share) ** clean
+    return out
+
+
 def telling_units(units: np.ndarray, owner: np.ndarray, toxic: np.ndarray,
-                  support: int = 4, share: float = 0.02) -> np.ndarray:
+                  support: int = 4, doubt: float = 0.05) -> np.ndarray:
     """Words and word beginnings that mark toxic documents.
 
-    At least ``support`` toxic documents, and ``share`` of them all, hold such a unit, and hardly
-    any other document does.
+    Hardly any other document holds such a unit, and at least ``support`` toxic ones do: so many
+    that, among the units found, at most a share of ``doubt`` is expected by chance.
     """
+    if not toxic.any():
+        return units[:0, 0]
     owner = np.repeat(owner, units.shape[1])
     _, once = np.unique(mix(units.ravel() ^ owner.astype(np.uint64)), return_index=True)
     found, number = np.unique(units.ravel()[once], return_inverse=True)
     total = np.bincount(number, minlength=len(found))
     bad = np.bincount(number, toxic[owner[once]], len(found))
-    return found[(bad >= 0.985 * total) & (bad >= max(support, share * toxic.sum()))]
+    pure = bad >= PURE * total
+    held = np.bincount(total)
+    # For every number of documents: units held by as many or more, expected and found.
+    expected, seen = (np.cumsum(n[::-1])[::-1] for n in (
+        held * chances(len(held), toxic.mean()), np.bincount(total[pure], minlength=len(held))))
+    return found[pure & (bad >= support) & (expected <= doubt * seen)[total]]
 
 
 def units_of(texts: list[bytes]) -> tuple[np.ndarray, ...]:

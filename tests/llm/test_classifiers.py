@@ -35,6 +35,27 @@ def test_held_out_documents_are_ranked_by_their_label(spark, score, label, least
     assert (good[:, None] > bad).mean() + 0.5 * (good[:, None] == bad).mean() >= least
 
 
+def test_toxic_words_that_few_documents_use(spark):
+    # Made-up texts: harmless words, and two sets of invented insults, one of them rare.
+    draw = np.random.default_rng(3)
+    plain = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "pe") for b in ("rin", "sol", "tam", "vek")]
+    common, rare = ["grobnak", "ulfwitz"], ["zyxomur", "qwibbel"]
+
+    def text(*more):
+        return " ".join(draw.permutation([*draw.choice(plain, 20), *more]))
+
+    texts = ([text(*common) for _ in range(400)] + [text(*rare) for _ in range(7)]
+             + [text() for _ in range(900)])
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    labels = spark.createDataFrame([(i, int(i < 407)) for i in range(len(texts))], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    new = [text(rare[0]), text(rare[1]), text(common[0]), text()]
+    score, spans = model.apply([t.encode() for t in new])
+    assert [s >= toxicity.THRESHOLD for s in score] == [True, True, True, False]
+    assert [[t[s["start"]:s["end"]] for s in own] for t, own in zip(new, spans)] == [
+        [rare[0]], [rare[1]], [common[0]], []]
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "a\n\nb " * 9000, "x"),
                                   (3, "a\n\nb " * 9000, "x")], SCHEMA)
