@@ -195,6 +195,24 @@ def test_line_feed_source_skips_null_lines(spark):
     assert got == {(0, "b", 2), (0, "a c", 1), (0, "B", 1), (3000, "", 1)}
 
 
+def test_line_feed_source_reads_a_late_file_with_an_old_write_time(spark):
+    root = scratch_dir(spark, "test-linefeed-late")
+    local = root.removeprefix("file:")
+    spark.dataSource.register(LineFeedSource)
+    # Made-up lines.  "late" is written first and moved in after "early" was read.
+    for name, word in (("late", "b"), ("early", "a")):
+        spark.createDataFrame([(1, "receiver", _at(0.1), word)], TEXT_LINE_SCHEMA).coalesce(1) \
+            .write.parquet(f"{root}/aside/{name}")
+    os.makedirs(f"{local}/in")
+    for name in ("early", "late", None):
+        if name:
+            os.rename(f"{local}/aside/{name}", f"{local}/in/{name}")
+        stream = spark.readStream.format("linefeed").option("path", f"{root}/in").load()
+        drain(word_streams.start_batch_word_count(stream, f"{root}/out", f"{root}/cp", trigger=DRAIN))
+    found = word_streams.read_batch_word_count(spark, f"{root}/out").collect()
+    assert sorted((r.word, r.n) for r in found) == [("a", 1), ("b", 1)]
+
+
 def test_line_files_with_per_batch_transform(spark):
     from clicktide.sources.lines import read_line_files
     from clicktide.streaming.common import start_per_batch
