@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clicktide.llm.bpe import Codec, read_vocabulary
 from clicktide.llm.components import stored
-from clicktide.llm.pieces import SPACE, PieceCodec, read_model
+from clicktide.llm.pieces import SPACE, TOGETHER, PieceCodec, read_model
 from clicktide.llm.words import slices
 from clicktide.sources.tables import read_table
 
@@ -155,7 +155,7 @@ def align_documents(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame
         task, block, size = TaskContext.get().partitionId() << 32, 0, 0
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            for part in slices([len(t) for t in texts]):
+            for part in slices([len(t) for t in texts], TOGETHER):
                 found = aligner(vocabulary, model).align(texts[part])
                 size += sum(map(len, texts[part]))
                 yield pa.RecordBatch.from_arrays(

@@ -15,16 +15,20 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from sentencepiece import sentencepiece_model_pb2
 
 from clicktide.llm.batches import add_from_text
+from clicktide.llm.words import slices
 from clicktide.sources.tables import read_table
 
 #: How pieces write a space.
 SPACE = "▁"
 #: Words whose tokens a worker remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
+#: Characters of text whose new words are merged together.
+TOGETHER = 1 << 20
 #: The rank of two symbols that make no piece.
 NEVER = np.iinfo(np.int32).max
 CHARACTERS = 0x110000
@@ -216,15 +220,19 @@ class PieceCodec:
     def encode(self, texts: list[str], marks: bool = True) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; with ``marks``, between the begin
         and the end id."""
-        cut = [self.words.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
-        new = set().union(*cut).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = set().union(*cut)
-        if new:
-            self._learn(list(new))
         begin, end = (self.begin, self.end) if marks else (b"", b"")
-        return [begin + b"".join(map(self.known.__getitem__, words)) + end for words in cut]
+        out = []
+        for part in slices([len(t) for t in texts], TOGETHER):
+            cut = [self.words.findall(" " + t.replace(SPACE, " ")) if t else []
+                   for t in texts[part]]
+            words = set().union(*cut)
+            new = words.difference(self.known)
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known = {w: self.known[w] for w in words.difference(new)}
+            if new:
+                self._learn(list(new))
+            out += [begin + b"".join(map(self.known.__getitem__, words)) + end for words in cut]
+        return out
 
     def _learn(self, words: list[str]) -> None:
         symbols, counts = self.merges.apply(words)
@@ -275,10 +283,13 @@ def decode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            texts = [piece_codec(model).decode(t or b"") for t in batch.column("tokens").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(name) for name in names] + [pa.array(texts, pa.string())],
-                names + ["decoded"])
+            sizes = pc.binary_length(batch.column("tokens")).fill_null(0).to_pylist()
+            for part in slices(sizes):
+                rows = batch.slice(part.start, part.stop - part.start)
+                texts = [piece_codec(model).decode(t.as_py() or b"") for t in rows.column("tokens")]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(name) for name in names] + [pa.array(texts, pa.string())],
+                    names + ["decoded"])
 
     return docs.mapInArrow(run, T.StructType(
         kept.schema.fields + [T.StructField("decoded", T.StringType())]))
