@@ -80,43 +80,58 @@ def spread_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def windows_from_panes(panes: DataFrame, length_ms: int, slide_ms: int,
-                       keys: Sequence[str], count_col: str = "clicks",
-                       pane_end_col: str = "pane_end_ms",
-                       end_col: str = "window_end_ms",
-                       ends_after: int | None = None,
-                       ends_until: int | None = None) -> DataFrame:
-    """Sum pane counts into every window ``[end - length, end)`` that holds at least one.
-
-    A pane ending at P counts in the windows ending at P, P + slide, ..., P + length - slide.
-    Rather than copying each pane into all of them, each pane adds +count at P and -count
-    at P + length; a running sum per key over those points gives the window count, constant
-    between consecutive points, and each constant segment is expanded into its window ends.
-    Work is proportional to the output, and when ``panes`` is hash-partitioned on ``keys``
-    (or a subset) neither the per-point aggregate nor the per-key window needs a shuffle.
-
-    ``ends_after`` / ``ends_until`` keep only window ends in ``(ends_after, ends_until]``.
+def add_ranges(ranges: DataFrame, slide_ms: int, keys: Sequence[str],
+               count_col: str = "clicks") -> DataFrame:
+    """Ranges of windows in which a key has one and the same count, from any that may overlap.
+
+    A range is a row with ``first_end_ms``, ``last_end_ms``, the keys and a count, and stands for
+    that count in every window that ends within it.  Each adds its count at its first end and
+    takes it off after its last; a running sum per key over these points gives the totals.  When
+    ``ranges`` is hash-partitioned on ``keys`` (or a subset) nothing is shuffled.
     """
-    _check(length_ms, slide_ms)
-    p = F.col(pane_end_col)
     c = F.col(count_col).cast("long")
-    points = panes.select(*keys, F.explode(F.array(
-        F.struct(p.alias("at"), c.alias("delta")),
-        F.struct((p + F.lit(length_ms)).alias("at"), (-c).alias("delta")))).alias("pt"))
+    points = ranges.select(*keys, F.explode(F.array(
+        F.struct(F.col("first_end_ms").alias("at"), c.alias("delta")),
+        F.struct((F.col("last_end_ms") + slide_ms).alias("at"), (-c).alias("delta")))).alias("pt"))
     merged = (points.select(*keys, "pt.at", "pt.delta")
-              .groupBy(*keys, "at").agg(F.sum("delta").alias("delta")))
+              .groupBy(*keys, "at").agg(F.sum("delta").alias("delta"))).where("delta <> 0")
     w = Window.partitionBy(*keys).orderBy("at")
-    segments = merged.select(
-        *keys, "at",
-        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("level"),
-        F.lead("at").over(w).alias("until"))
-    first = F.col("at")
-    last = F.col("until") - F.lit(slide_ms)
-    if ends_after is not None:
-        first = F.greatest(first, F.lit(ends_after + slide_ms))
-    if ends_until is not None:
-        last = F.least(last, F.lit(ends_until))
-    live = segments.where((F.col("level") > 0) & (first <= last))
-    return live.select(
-        F.explode(F.sequence(first, last, F.lit(slide_ms))).alias(end_col),
-        *keys, F.col("level").cast("long").alias(count_col))
+    return merged.select(
+        *keys, F.col("at").alias("first_end_ms"),
+        (F.lead("at").over(w) - slide_ms).alias("last_end_ms"),
+        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(count_col)).where(
+        F.col(count_col) > 0)
+
+
+def clip_ranges(ranges: DataFrame, slide_ms: int, after: int | None = None,
+                until: int | None = None) -> DataFrame:
+    """``ranges`` with only those window ends that lie in ``(after, until]``."""
+    if after is not None:
+        ranges = ranges.withColumn("first_end_ms", F.greatest("first_end_ms", F.lit(after + slide_ms)))
+    if until is not None:
+        ranges = ranges.withColumn("last_end_ms", F.least("last_end_ms", F.lit(until)))
+    return ranges.where("first_end_ms <= last_end_ms")
+
+
+def pane_ranges(panes: DataFrame, length_ms: int, slide_ms: int,
+                pane_end_col: str = "pane_end_ms") -> DataFrame:
+    """``panes`` as ranges: one that ends at P counts in the windows that end at P, P + slide, ...,
+    P + length - slide."""
+    _check(length_ms, slide_ms)
+    return panes.withColumnRenamed(pane_end_col, "first_end_ms").withColumn(
+        "last_end_ms", F.col("first_end_ms") + (length_ms - slide_ms))
+
+
+def windows_from_ranges(ranges: DataFrame, slide_ms: int, keys: Sequence[str],
+                        count_col: str = "clicks", end_col: str = "window_end_ms") -> DataFrame:
+    """One row for each window and key, with the sum of all ranges that hold it; the work is
+    proportional to this output."""
+    return add_ranges(ranges, slide_ms, keys, count_col).select(
+        F.explode(F.sequence("first_end_ms", "last_end_ms", F.lit(slide_ms))).alias(end_col),
+        *keys, count_col)
+
+
+def windows_from_panes(panes: DataFrame, length_ms: int, slide_ms: int, keys: Sequence[str],
+                       count_col: str = "clicks") -> DataFrame:
+    """Sum pane counts into every window ``[end - length, end)`` that holds at least one."""
+    return windows_from_ranges(pane_ranges(panes, length_ms, slide_ms), slide_ms, keys, count_col)

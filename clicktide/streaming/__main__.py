@@ -5,9 +5,10 @@
 
 Click jobs and ``record-word-count`` read a topic: from ``--servers``, or from ``--landing``, a
 folder of Parquet files in the topic connector layout.  The other word jobs read lines: from
-``--socket host:port``, or from text files in ``--landing``.  ``queue-count`` reads the datasets
-queued in ``--landing``.  ``--available-now`` processes what is there and stops; ``--print``
-shows the first ten input rows of each batch.
+``--socket host:port``, or from text files in ``--landing``.  ``receiver-word-count`` reads the line
+files that receiving code drops into ``--landing``, and ``queue-count`` the datasets queued there.
+``--available-now`` processes what is there and stops; ``--print`` also shows the first ten result
+rows of each batch.
 """
 
 from __future__ import annotations
@@ -18,16 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.functions.text import SPACE
 from clicktide.session import build_session
+from clicktide.sources.linefeed import LineFeedSource
 from clicktide.sources.lines import read_line_files, read_socket
 from clicktide.sources.queue import read_queue
 from clicktide.sources.topics import read_topic, read_topic_files
 from clicktide.streaming import clicks, words
-from clicktide.streaming.common import drain
+from clicktide.streaming.common import PRINT_ROWS, drain
 
 TOPIC_JOBS = ("top-ads", "click-trend", "click-windows", "ingest", "tail", "clicks-per-ad",
               "record-word-count")
 LINE_JOBS = ("word-count", "sorted-word-count", "running-word-count", "sliding-word-count")
-JOBS = (*TOPIC_JOBS, *LINE_JOBS, "queue-count")
+JOBS = (*TOPIC_JOBS, *LINE_JOBS, "receiver-word-count", "queue-count")
 
 
 def parse_args(argv=None) -> argparse.Namespace:
@@ -42,9 +44,9 @@ def parse_args(argv=None) -> argparse.Namespace:
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--quarantine", help="folder for invalid records")
-    parser.add_argument("--store", help="pane store folder (trend and sliding jobs)")
+    parser.add_argument("--store", help="folder for open panes (trend and sliding jobs)")
     parser.add_argument("--available-now", action="store_true")
-    parser.add_argument("--print", action="store_true", help="show the first rows of each batch")
+    parser.add_argument("--print", action="store_true", help="show the first results of each batch")
     args = parser.parse_args(argv)
     server = args.servers if args.job in TOPIC_JOBS else args.job in LINE_JOBS and args.socket
     if not server and not args.landing:
@@ -55,6 +57,9 @@ def parse_args(argv=None) -> argparse.Namespace:
 def read_input(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.job == "queue-count":
         return read_queue(spark, args.landing)
+    if args.job == "receiver-word-count":
+        spark.dataSource.register(LineFeedSource)
+        return spark.readStream.format("linefeed").option("path", args.landing).load()
     if args.job in LINE_JOBS:
         if args.socket:
             host, port = args.socket.rsplit(":", 1)
@@ -99,12 +104,8 @@ def main(argv=None) -> None:
     args = parse_args(argv)
     spark = build_session(app_name=f"clicktide-{args.job}")
     trigger = {"availableNow": True} if args.available_now else None
-    rows = read_input(spark, args)
-    queries = start_job(rows, args, trigger)
-    if args.print:
-        shown = rows.withColumn("value", rows["value"].cast("string"))
-        queries.append(clicks.start_preview(
-            shown, None, f"{args.checkpoint.rstrip('/')}_preview", trigger=trigger))
+    spark.conf.set(PRINT_ROWS, "10" if args.print else "0")
+    queries = start_job(read_input(spark, args), args, trigger)
     if args.available_now:
         drain(*queries)
     else:

@@ -1,4 +1,4 @@
-"""Shared pieces of the streaming jobs: record identity, triggers, idempotent batch output.
+"""Shared pieces of the streaming jobs: triggers, idempotent batch output, snapshots, change logs.
 
 Exactly-once output with ``foreachBatch``: each micro-batch writes to a folder named by its
 batch id with overwrite.  Spark re-runs an unfinished batch with the same id and the same data
@@ -8,41 +8,41 @@ it.  Readers see every batch's folder under one partitioned table (column ``batc
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clicktide.operators.records import TOPIC_RECORD_KEYS
-
 # Production cadence of the jobs: a micro-batch every three seconds.
 BATCH_TRIGGER = {"processingTime": "3 seconds"}
-
-
-def distinct_stream_records(records: DataFrame, keys: Sequence[str] = TOPIC_RECORD_KEYS
-                            ) -> DataFrame:
-    """Drop re-read copies of topic records across micro-batches.
-
-    No record is ever too late: partitions are read at different speeds, and a backlog can
-    lie hours behind.  The state store therefore keeps the key of every record; for long-lived
-    streams set the RocksDB state store, which holds it on disk.
-    """
-    return records.dropDuplicates(list(keys))
+#: Session setting: how many rows of each written batch are shown on the console; none if unset.
+PRINT_ROWS = "spark.clicktide.printRows"
+#: Snapshots left in place, so that a reader can finish with one that was just replaced.
+KEPT_SNAPSHOTS = 5
+#: Batches of changes after which their sum is written as a new base.
+BASE_EVERY = 100
 
 
 def batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, sort_cols: Sequence[str] = ()) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, sort_cols: Sequence[str] = (),
+                result: bool = True) -> None:
     """Write one micro-batch's rows to its own folder, replacing a failed attempt's output.
 
     With ``sort_cols`` the rows are range-partitioned and sorted, so the batch's files hold
-    them in that order from the first file to the last.
+    them in that order from the first file to the last.  If the session sets ``PRINT_ROWS``, that
+    many of the rows that were written are shown on the console, unless they are no ``result``.
     """
     out = df.orderBy(*sort_cols) if sort_cols else df
     out.write.mode("overwrite").parquet(batch_path(path, batch_id))
+    shown = int(df.sparkSession.conf.get(PRINT_ROWS, "0"))
+    if shown and result:
+        print(f"batch {batch_id} of {path}")
+        df.sparkSession.read.schema(df.schema).parquet(batch_path(path, batch_id)).show(
+            shown, truncate=False)
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
@@ -64,6 +64,68 @@ def newest_batch(spark: SparkSession, path: str, before: int | None = None) -> i
         jvm.org.apache.hadoop.fs.Path(f"{batch_path(path, b)}/_SUCCESS"))), None)
 
 
+class Snapshots:
+    """The current state of a job under ``path``: every batch writes all of it to a folder of its
+    own.  Only the last few folders of this run are kept."""
+
+    def __init__(self, spark: SparkSession, path: str, result: bool = True):
+        self.spark, self.path, self.result = spark, path, result
+        self.written: list[int] = []
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df, self.path, batch_id, result=self.result)
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        if len(self.written) > KEPT_SNAPSHOTS:
+            remove_own_folder(self.spark, batch_path(self.path, self.written.pop(0)))
+
+    def newest(self, before: int | None = None) -> DataFrame | None:
+        """The last complete snapshot, or the last one below a batch; None if there is none."""
+        found = newest_batch(self.spark, self.path, before)
+        return None if found is None else self.spark.read.parquet(batch_path(self.path, found))
+
+
+class ChangeLog:
+    """Values by key that batches change: each batch writes its changes only, and now and then
+    all of them are merged into a new base.
+
+    ``merge`` is an aggregate function that gives a key's value from those of its changes, such as
+    ``F.sum`` for shares or ``F.max`` for totals that never shrink.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], value: str,
+                 merge: Callable[[str], Column]):
+        self.spark, self.keys, self.value, self.merge = spark, list(keys), value, merge
+        self.changes, self.bases = f"{path.rstrip('/')}/changes", f"{path.rstrip('/')}/base"
+        self.written: list[int] = []
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df, self.changes, batch_id)
+        self.written.append(batch_id)
+        if (batch_id + 1) % BASE_EVERY == 0:
+            old = newest_batch(self.spark, self.bases, batch_id)
+            self.read(batch_id).write.mode("overwrite").parquet(batch_path(self.bases, batch_id))
+            # Readers may still use the base before this one and what came after it.
+            for batch in [b for b in self.written if old is not None and b <= old]:
+                remove_own_folder(self.spark, batch_path(self.changes, batch))
+                self.written.remove(batch)
+
+    def read(self, until: int | None = None) -> DataFrame | None:
+        """The value of every key, after batch ``until`` or the last one; None before the first."""
+        base = newest_batch(self.spark, self.bases, until)
+        if newest_batch(self.spark, self.changes) is None:
+            return None
+        rows = self.spark.read.parquet(self.changes)
+        if base is not None:
+            rows = rows.where(F.col("batch_id") > base)
+        if until is not None:
+            rows = rows.where(F.col("batch_id") <= until)
+        rows = rows.select(*self.keys, self.value)
+        if base is not None:
+            rows = rows.unionByName(self.spark.read.parquet(batch_path(self.bases, base)))
+        return rows.groupBy(*self.keys).agg(self.merge(self.value).alias(self.value))
+
+
 def read_counts(spark: SparkSession, path: str, keys: Sequence[str], count_col: str = "n"
                 ) -> DataFrame:
     """Totals per key of the counts that micro-batches appended under ``path``.

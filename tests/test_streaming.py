@@ -20,8 +20,10 @@ from clicktide.sources.linefeed import LineFeedSource
 from clicktide.sources.tables import QUEUED_VALUE_SCHEMA, TEXT_LINE_SCHEMA, TOPIC_SCHEMA
 from clicktide.sources.topics import read_topic_files
 from clicktide.streaming import clicks as click_streams
+from clicktide.streaming import common
 from clicktide.streaming import words as word_streams
-from clicktide.streaming.common import drain, newest_batch, read_batches, read_counts
+from clicktide.streaming.common import drain, newest_batch, read_batches
+from clicktide.streaming.panes import read_windows
 
 DRAIN = {"availableNow": True}
 T0 = dt.datetime(2024, 1, 2, 10, 0, 0, tzinfo=dt.timezone.utc)
@@ -108,10 +110,11 @@ def test_word_counts_across_batches(spark):
     per = {(r.batch_start_ms - t0, r.word, r.n)
            for r in read_batches(spark, f"{root}/per").collect()}
     assert per == {(0, "a", 2), (0, "b", 1), (3000, "b", 1), (3000, "c", 1)}
-    running = {(r.word, r.n) for r in spark.read.parquet(f"{root}/run").collect()}
+    running = {(r.word, r.n)
+               for r in word_streams.read_running_word_count(spark, f"{root}/run").collect()}
     assert running == {("a", 2), ("b", 2), ("c", 1)}
     sliding = {(r.window_end_ms - t0, r.word, r.n)
-               for r in read_counts(spark, f"{root}/slide", ["window_end_ms", "word"]).collect()}
+               for r in word_streams.read_sliding_word_count(spark, f"{root}/slide").collect()}
     assert sliding == {(3000, "a", 2), (3000, "b", 1),
                        (6000, "a", 2), (6000, "b", 2), (6000, "c", 1)}
 
@@ -131,8 +134,8 @@ def test_late_records_and_cut_buckets_count(spark):
                                               f"{root}/cp2", f"{root}/windows", trigger=DRAIN))
     assert sorted(r.offset for r in spark.read.parquet(f"{root}/tail").collect()) == [0, 1, 50]
     t0 = int(T0.timestamp() * 1000)
-    windows = {r.window_end_ms - t0: r.clicks for r in read_counts(
-        spark, f"{root}/windows", ["window_end_ms", "ad_id", "minute"], "clicks").collect()}
+    windows = {r.window_end_ms - t0: r.clicks for r in read_windows(
+        spark, f"{root}/windows", 6000, ["ad_id", "minute"], "clicks").collect()}
     assert windows == {6000: 2} | {6000 * i - 36_000_000: 1 for i in range(1, 601)}
 
 
@@ -250,7 +253,8 @@ def test_command_line_words_and_queue(spark, capfd):
           "--output", f"{root}/out", "--available-now", "--print"])
     counts = word_streams.read_batch_word_count(spark, f"{root}/out").collect()
     assert sorted((r.word, r.n) for r in counts) == [("a", 2), ("b", 2)]
-    assert "a b a" in capfd.readouterr().out
+    shown = capfd.readouterr().out
+    assert "|a   |2  |" in shown and "a b a" not in shown
     queue_source.enqueue(spark.createDataFrame([(1, _at(0), 7), (1, _at(0), 7)],
                                                QUEUED_VALUE_SCHEMA), f"{root}/queue")
     main(["queue-count", "--landing", f"{root}/queue", "--checkpoint", f"{root}/queue-cp",
@@ -300,3 +304,68 @@ def test_quarantine_against_reject_list(spark):
     got = compare_rejects(quarantine, records).orderBy("reason").collect()
     assert [tuple(r) for r in got] == [("2024-01-02", "fields", 1, 1, 0),
                                        ("2024-01-02", "ts", 1, 1, 2)]
+
+
+def test_known_offsets_take_about_a_bit_each(spark):
+    """Copies and late records among many, with a restart between the batches."""
+    root = scratch_dir(spark, "test-identity")
+    held = [range(0, 100_000), [*range(100_000, 160_000, 2), *range(0, 100_000, 7)],
+            [3, 100_001, 100_001, 100_002]]
+    for offsets in held:
+        spark.createDataFrame([(None, b"x", "ad_log", 3, o, _at(0), 0) for o in offsets],
+                              TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        drain(click_streams.start_click_tail(read_topic_files(spark, f"{root}/in", 1),
+                                             f"{root}/out", f"{root}/cp", trigger=DRAIN))
+    found = [r.offset for r in read_batches(spark, f"{root}/out").collect()]
+    assert sorted(found) == sorted({o for offsets in held for o in offsets})
+    # The state after each batch: bitmaps of 60,000 offsets of which every second came take up to
+    # 7,500 bytes, full blocks next to nothing.
+    files = [os.path.join(folder, name) for folder, _, names in os.walk(
+        f"{root}/cp/state".removeprefix("file:")) for name in names if name.endswith(".delta")]
+    assert files and sum(map(os.path.getsize, files)) < 20_000
+
+
+def test_windows_are_ranges_and_old_panes_go(spark):
+    """A late click adds one row to the closed windows; after a restart, old panes are gone."""
+    root = scratch_dir(spark, "test-ranges")
+    click = ["1704110400000,north,Valmora,100,1"]
+    rows = []
+    for offset, seconds in enumerate((1, 8000, 4000)):
+        _land(spark, _records(click, offset, seconds), TOPIC_SCHEMA, f"{root}/in")
+        drain(click_streams.start_click_trend(
+            read_topic_files(spark, f"{root}/in", 1), f"{root}/panes", f"{root}/now",
+            f"{root}/bad", f"{root}/cp", f"{root}/windows", trigger=DRAIN))
+        rows.append(read_batches(spark, f"{root}/windows").count())
+        last = newest_batch(spark, f"{root}/panes")
+        assert spark.read.parquet(f"{root}/panes/batch_id={last}").count() == 1
+    # The first click: its first window, then the 599 others in one range.
+    assert rows == [1, 3, 4]
+    assert read_windows(spark, f"{root}/windows", 6000, ["ad_id", "minute"],
+                        "clicks").count() == 600 + 1 + 600
+    assert [tuple(r) for r in click_streams.read_click_trend(spark, f"{root}/now").collect()] == [
+        ("1", "12:00", 1)]
+
+
+def test_change_log_merges_into_a_base(spark, monkeypatch):
+    monkeypatch.setattr(common, "BASE_EVERY", 2)
+    path = scratch_dir(spark, "test-changes")
+    log = common.ChangeLog(spark, path, ["k"], "n", F.sum)
+    assert log.read() is None
+    for batch in [0, 1, 2, 3, 3, 4]:
+        log.write(spark.createDataFrame([("a", 1), (str(batch), 10)], "k string, n long"), batch)
+        known = {r.k: r.n for r in common.ChangeLog(spark, path, ["k"], "n", F.sum).read().collect()}
+        assert known == {"a": batch + 1} | {str(b): 10 for b in range(batch + 1)}
+    kept = {r.batch_id for r in read_batches(spark, f"{path}/changes").collect()}
+    assert kept == {2, 3, 4}
+
+
+def test_states_of_one_ad_are_folded_apart_and_merged(spark):
+    """A fold that takes the largest state instead of a sum."""
+    root = scratch_dir(spark, "test-merge")
+    _land(spark, _records(BATCH0, 0, 0.5), TOPIC_SCHEMA, f"{root}/in")
+    _land(spark, _records(BATCH1, 100, 0.5), TOPIC_SCHEMA, f"{root}/in")
+    drain(click_streams.start_custom_state(
+        read_topic_files(spark, f"{root}/in", 1), f"{root}/out", f"{root}/cp",
+        fold=lambda state, rows: max(state, len(rows)), merge=F.max, trigger=DRAIN))
+    found = click_streams.read_custom_state(spark, f"{root}/out", F.max).collect()
+    assert {r.ad_id: r.clicks for r in found} == {"1": 2, "2": 1, "3": 1, "4": 2, "5": 1}
