@@ -7,12 +7,14 @@ That turns the ranking into a fold over a group's changes with a state of k entr
 
 The fold runs in two levels so that no task holds a whole group's history:
 
-1. per group, over *chunk summaries* (each item's count at the end of every time chunk it
-   changed in), giving the top k at the start of every chunk;
+1. per group, over *chunk leaders* (the top k of each time chunk among the items that changed in
+   it, with their counts at its end), giving the top k at the start of every chunk.  An item of
+   the overall top k leads the chunk in which it grew last, for those before it there stay
+   before it;
 2. per (group, chunk), over that chunk's changes, starting from the chunk's opening state.
 
-A group's history is split into chunks of ``chunk_ms``; level 1 sees at most one row per item
-and chunk, level 2 one row per change inside one chunk.
+A group's history is split into chunks of ``chunk_ms``; level 1 sees at most k rows per chunk,
+level 2 one row per change inside one chunk.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktide.functions.clock import floor_div
+from clicktide.operators.ranking import top_k
 
 
 def _top(state: dict, k: int) -> list[tuple]:
@@ -61,6 +64,14 @@ def running_changes(counts: DataFrame, group_cols: Sequence[str], item_col: str,
                          F.sum(count_col).over(w).cast("long").alias(count_col))
 
 
+def chunk_leaders(changes: DataFrame, group_cols: Sequence[str], item_col: str,
+                  count_col: str, k: int) -> DataFrame:
+    """The top ``k`` of each group and ``_chunk`` by the items' counts at the end of the chunk."""
+    chunks = [*group_cols, "_chunk"]
+    ends = changes.groupBy(*chunks, item_col).agg(F.max(count_col).alias(count_col))
+    return top_k(ends, chunks, count_col, item_col, k).select(*chunks, item_col, count_col)
+
+
 def running_top_k(changes: DataFrame, group_cols: Sequence[str], item_col: str,
                   batch_col: str, count_col: str, k: int,
                   chunk_ms: int = 3_600_000) -> DataFrame:
@@ -74,9 +85,8 @@ def running_top_k(changes: DataFrame, group_cols: Sequence[str], item_col: str,
     group_fields = [changes.schema[c] for c in group_cols]
     chunked = changes.withColumn("_chunk", floor_div(F.col(batch_col), chunk_ms))
 
-    # Level 1: each item's count at the end of every chunk it changed in, folded per group.
-    chunk_ends = chunked.groupBy(*group_cols, "_chunk", item_col).agg(
-        F.max(count_col).alias(count_col))
+    # Level 1: the leaders of every chunk, folded per group.
+    leaders = chunk_leaders(chunked, group_cols, item_col, count_col, k)
     opening_schema = T.StructType(
         [T.StructField(f.name, f.dataType) for f in group_fields]
         + [T.StructField("_chunk", T.LongType()),
@@ -97,7 +107,7 @@ def running_top_k(changes: DataFrame, group_cols: Sequence[str], item_col: str,
             frame[c] = pdf[c].iloc[0]
         return frame[[f.name for f in opening_schema.fields]]
 
-    opening = chunk_ends.groupBy(*group_cols).applyInPandas(openings, opening_schema)
+    opening = leaders.groupBy(*group_cols).applyInPandas(openings, opening_schema)
 
     # Level 2: fold each chunk's changes from its opening state.
     result_schema = T.StructType(
