@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clicktide.operators.parse import compare_rejects
 from clicktide.session import scratch_dir
 from clicktide.sources import queue as queue_source
+from clicktide.sources import topics
 from clicktide.sources.linefeed import LineFeedSource
 from clicktide.sources.tables import QUEUED_VALUE_SCHEMA, TEXT_LINE_SCHEMA, TOPIC_SCHEMA
 from clicktide.sources.topics import read_topic_files
@@ -369,3 +370,69 @@ def test_states_of_one_ad_are_folded_apart_and_merged(spark):
         fold=lambda state, rows: max(state, len(rows)), merge=F.max, trigger=DRAIN))
     found = click_streams.read_custom_state(spark, f"{root}/out", F.max).collect()
     assert {r.ad_id: r.clicks for r in found} == {"1": 2, "2": 1, "3": 1, "4": 2, "5": 1}
+
+
+def test_line_feed_offsets_are_numbers(spark):
+    """Many files make no longer offsets; a query with a log of its own reads all of them too."""
+    root = scratch_dir(spark, "test-linefeed-log")
+    spark.dataSource.register(LineFeedSource)
+    for part in range(3):
+        spark.createDataFrame([(i, "receiver", _at(i), "a") for i in range(8)], TEXT_LINE_SCHEMA) \
+            .repartition(8).write.parquet(f"{root}/in/{part}")
+        drain(word_streams.start_batch_word_count(
+            spark.readStream.format("linefeed").option("path", f"{root}/in").load(),
+            f"{root}/out", f"{root}/cp", trigger=DRAIN))
+    drain(word_streams.start_batch_word_count(
+        spark.readStream.format("linefeed").option("path", f"{root}/in").option(
+            "log", f"{root}/own").load(), f"{root}/other", f"{root}/cp2", trigger=DRAIN))
+    for out in ("out", "other"):
+        found = word_streams.read_batch_word_count(spark, f"{root}/{out}")
+        assert found.agg(F.sum("n")).first()[0] == 24
+    local = root.removeprefix("file:")
+    offsets = [open(f"{local}/cp/offsets/{name}").read().splitlines()[-1]
+               for name in sorted(os.listdir(f"{local}/cp/offsets")) if name.isdigit()]
+    assert offsets == ['{"entry": 1}', '{"entry": 2}', '{"entry": 3}']
+
+
+def test_landed_offsets_go_on_from_the_ledger(spark, monkeypatch):
+    root = scratch_dir(spark, "test-ledger")
+    lines = spark.createDataFrame([(f"made-up line {i}",) for i in range(20)], "value string")
+
+    def write():
+        topics.write_topic_files(topics.as_topic_records(lines, "t"), f"{root}/in")
+        found = spark.read.parquet(f"{root}/in")
+        assert found.select("offset").distinct().count() == found.count()
+        return found.agg(F.max("offset")).first()[0]
+
+    first = write()
+    # Records that only the ledger knows: the next write must not look for them.
+    ledger = f"{root}/in/{topics.LEDGER}"
+    spark.createDataFrame([(first + 1000,)], "next_offset long").write.mode("overwrite").parquet(
+        f"{ledger}/1")
+    second = write()
+    assert second >= first + 1000
+    # A write that broke off left no entry, so the landed records are searched.
+    os.makedirs(f"{ledger}/3".removeprefix("file:"))
+    assert write() > second and write() > second
+    assert topics.read_topic_files(spark, f"{root}/in").schema == TOPIC_SCHEMA
+
+
+STREAMS = {"top-ads": "ad_log", "click-trend": "ad_log", "tail": "ad_log", "word-count": "lines",
+           "record-word-count": "ad_log", "receiver-word-count": "feed",
+           "sorted-word-count": "lines", "running-word-count": "lines",
+           "sliding-word-count": "lines", "queue-count": "queue"}
+
+
+def test_every_stream_job_starts_by_name_and_prints_its_results(spark, capfd):
+    from clicktide.streaming.__main__ import main
+    root = scratch_dir(spark, "test-all-jobs")
+    _land(spark, _records(BATCH0, 0, 0.5), TOPIC_SCHEMA, f"{root}/ad_log")
+    spark.createDataFrame([("north a",)], "value string").coalesce(1).write.text(f"{root}/lines")
+    _land(spark, [(1, "receiver", _at(0), "north a")], TEXT_LINE_SCHEMA, f"{root}/feed")
+    queue_source.enqueue(spark.createDataFrame([(1, _at(0), 7)], QUEUED_VALUE_SCHEMA), f"{root}/queue")
+    for job, source in STREAMS.items():
+        main([job, "--landing", f"{root}/{source}", "--checkpoint", f"{root}/cp/{job}",
+              "--output", f"{root}/out/{job}", "--available-now", "--print"])
+        shown = capfd.readouterr().out
+        wanted = {"queue-count": "|7 ", "click-trend": "|12:00 "}.get(job, "north")
+        assert f"batch 0 of {root}/out/{job}" in shown and wanted in shown, job
