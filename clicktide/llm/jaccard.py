@@ -1,7 +1,8 @@
 """Near-duplicate documents: a Jaccard join of word-shingle sets with adaptive prefixes.
 
-The shingles of a document are ordered by their hash.  Two sets with the wanted similarity share
-at least ``m`` shingles of their prefixes if these are ``m - 1`` longer than a plain prefix
+The shingles of a document are ordered from rare to frequent ones, and then by their hash.  How
+frequent they are is told by a table of fixed size that counts them roughly; any order that all
+documents share keeps every link.  Two sets with the wanted similarity share at least ``m`` shingles of their prefixes if these are ``m - 1`` longer than a plain prefix
 filter needs.  Documents whose prefix holds frequent shingles, and so would cost many
 candidates, get longer prefixes, and must share more of them before they are compared.  With
 more shared shingles than frequent ones, frequent ones needn't be paired at all.
@@ -31,6 +32,8 @@ WORDS, SIMILARITY = 5, 80
 SHARED = 4
 #: Shingles that more sets have in their prefixes aren't paired.
 FREQUENT = 100
+#: Counters of the table of frequencies, and how many are summed together.
+SLOTS, TOGETHER = 1 << 20, 1 << 12
 FACTORS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -64,32 +67,70 @@ def needed_sql(size: str) -> Column:
     return F.expr(f"({SIMILARITY} * {size} + 99) div 100")
 
 
-def describe(texts: list[bytes]) -> list[tuple[int, int, int, np.ndarray]]:
+def slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(44)).astype(np.int64)
+
+
+def frequency_levels(docs: DataFrame) -> np.ndarray:
+    """How frequent the shingles of each counter are: 0 for usual ones, else the larger the more.
+
+    Many rare shingles share a counter.  It is above the usual if it exceeds what these give by
+    six times their spread; each level doubles that.
+    """
+    def count(batches):
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            texts = utf8(batch.column(0).to_pylist())
+            for part in slices([len(t) for t in texts]):
+                total += np.bincount(slots(np.concatenate(shingle_sets(texts[part]))),
+                                     minlength=SLOTS)
+        parts = total.reshape(-1, TOGETHER)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(len(parts)), pa.int64()), pa.array([p.tobytes() for p in parts])],
+            ["part", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c, np.int64) for c in table.column("counts").to_pylist())
+        return pa.table({"part": table.column("part")[:1], "counts": [total.tobytes()]})
+
+    schema = "part long, counts binary"
+    found = docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(
+        add, schema).collect()
+    counts = np.zeros((SLOTS // TOGETHER, TOGETHER))
+    for row in found:
+        counts[row.part] = np.frombuffer(row.counts, np.int64)
+    usual = np.median(counts)
+    above = (counts.ravel() - usual) / (6 * (usual ** 0.5 + 1))
+    return np.where(above > 1, 1 + np.log2(np.maximum(above, 1)), 0).astype(np.uint8)
+
+
+def describe(texts: list[bytes], levels: np.ndarray) -> list[tuple[int, int, int, np.ndarray]]:
     """Size, set id, shared shingles asked for, and prefix of each text's set.
 
     A set that comes again among these texts has no prefix the second time.
     """
-    sets = shingle_sets(texts)
-    plain = [s[:len(s) - needed(len(s)) + SHARED] for s in sets]
-    tokens, count = np.unique(np.concatenate(plain), return_counts=True)
-    common = tokens[count > max(2, len(texts) // 500)]
-    out, seen = [], set()
-    for own, prefix in zip(sets, plain):
+    out, seen = [], {}
+    for own in shingle_sets(texts):
         key = xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63)
-        frequent = int(np.isin(prefix, common).sum()) if len(common) else 0
-        shared = min(SHARED + 2 * frequent, needed(len(own)))
-        length = len(own) - needed(len(own)) + shared
-        out.append((len(own), key, shared, own[:0] if key in seen else own[:length]))
-        seen.add(key)
+        if key in seen:
+            out.append((len(own), key, seen[key], own[:0]))
+            continue
+        level = levels[slots(own)]
+        plain = len(own) - needed(len(own)) + SHARED
+        frequent = max(0, min(plain, len(own)) - int((level == 0).sum()))
+        if level.any():
+            own = own[np.argsort(level, kind="stable")]
+        shared = seen[key] = min(SHARED + 2 * frequent, needed(len(own)))
+        out.append((len(own), key, shared, own[:len(own) - needed(len(own)) + shared]))
     return out
 
 
-def add_sets(docs: DataFrame) -> DataFrame:
+def add_sets(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     def run(batches):
         for batch in batches:
             ids, texts = batch.column(0), utf8(batch.column(1).to_pylist())
             for part in slices([len(t) for t in texts]):
-                size, key, shared, prefix = zip(*describe(texts[part]))
+                size, key, shared, prefix = zip(*describe(texts[part], levels))
                 ends = np.cumsum([0] + [len(p) for p in prefix])
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(part.start, part.stop - part.start), pa.array(size, pa.int64()),
@@ -231,7 +272,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.  Null
     and empty texts are linked with nothing.
     """
-    described = stored(add_sets(docs), "shingle-sets")
+    described = stored(add_sets(docs, frequency_levels(docs)), "shingle-sets")
     sets = described.where("size > 0").groupBy("key").agg(
         F.min("doc_id").alias("first"), F.min("shared").alias("shared"),
         F.max("size").alias("size"))
