@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from clicktide.llm import crf
 from clicktide.llm.batches import add_from_text, labelled_sample, remainder
-from clicktide.llm.words import BLANKS, word_hashes
+from clicktide.llm.words import BLANKS, slices, word_hashes
 from clicktide.sources.tables import read_table
 
 BINS = 9
@@ -61,6 +61,16 @@ def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return (np.hstack([own, before, after]) + np.arange(3 * KINDS) * BINS, owner, length)
 
 
+def sliced_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``line_features`` of many texts, a megabyte at a time: working on all of them at once would
+    take many times their size."""
+    parts = list(slices([len(t) for t in texts], 1 << 20))
+    features, owner, length = zip(*(line_features(texts[part]) for part in parts))
+    return (np.concatenate(features),
+            np.concatenate([own + part.start for own, part in zip(owner, parts)]),
+            np.concatenate(length))
+
+
 @dataclass
 class QualityModel:
     chain: crf.Chain
@@ -69,7 +79,7 @@ class QualityModel:
 
     def good(self, texts: list[bytes]) -> np.ndarray:
         """Log odds of each text's length-weighted share of good lines."""
-        features, owner, length = line_features(texts)
+        features, owner, length = sliced_features(texts)
         good = self.chain.marginals(features, np.append(True, owner[1:] != owner[:-1]))
         share = np.bincount(owner, good * (length + 1)) / np.bincount(owner, length + 1)
         share = np.clip(share, 1e-6, 1 - 1e-6)
@@ -90,7 +100,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qua
         return QualityModel(crf.fit(np.zeros((0, 1), int), np.zeros(0, bool), np.zeros(0, int),
                                     N_FEATURES))
     texts, known = rows["text"].tolist(), rows["label"].to_numpy().astype(int)
-    features, owner, length = line_features(texts)
+    features, owner, length = sliced_features(texts)
     weight = (length + 1) / np.bincount(owner, length + 1)[owner]
     chain = crf.fit(features, np.append(True, owner[1:] != owner[:-1]), known[owner],
                     N_FEATURES, weight=weight)
