@@ -154,9 +154,9 @@ def sorted_suffixes(batch: pa.RecordBatch, texts: list[bytes], bits: list[dict],
         for column in np.ascontiguousarray(part).view("<u8").T:
             whole = mix(whole ^ column) + np.uint64(1)
     order = np.lexsort([ids, whole])
-    same = np.append(False, whole[order][1:] == whole[order][:-1])
+    same = np.append(False, whole[order][1:] == whole[order][:-1])[:len(order)]
     leader = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-    again = ids[order] > ids[order][leader] if len(order) else same
+    again = ids[order] > ids[order][leader]
     local = np.stack([first[order[again]], last[order[again]] + LENGTH], axis=1)
     rest = order[~again]
     after = np.ascontiguousarray(after[rest][:, :LENGTH])
