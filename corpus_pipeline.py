@@ -6,7 +6,8 @@ shared folder before the next one starts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from clicktide.llm.bpe import add_tokens, read_vocabulary
 from clicktide.llm.components import stored
@@ -17,10 +18,29 @@ from clicktide.llm.suffixes import remove_repeats
 from clicktide.sources.tables import read_table
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but ``doc_id`` and ``text`` in one, ``others``, so that none has the
+    name of a column that an operator adds."""
+    return docs.select("doc_id", "text", F.struct(
+        F.lit(True).alias("_"), *(c for c in docs.columns if c not in ("doc_id", "text"))).alias("others"))
+
+
+def put_back(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, from rows that ``set_aside`` made."""
+    return found.select(*(c if c in ("doc_id", "text") else F.col("others").getField(c).alias(c)
+                          for c in docs.columns))
+
+
+@F.pandas_udf(T.StringType())
+def whole_characters(text: pd.Series) -> pd.Series:
+    """UTF-8 as text, without the bytes of characters that a cut went through."""
+    return text.map(lambda t: t and bytes(t).decode("utf-8", "ignore"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents whose lines are mostly bad."""
     model = fit_quality(docs, training_labels(read_table(spark, base, "labels")))
-    return add_quality(docs, model).where(F.col("score") >= THRESHOLD).select(docs.columns)
+    return put_back(add_quality(set_aside(docs), model).where(F.col("score") >= THRESHOLD), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -31,17 +51,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut passages that earlier documents hold; a document of which nothing is left goes."""
-    left = remove_repeats(docs).where("n_removed = 0 or n_removed < n_bytes")
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(
-        F.make_valid_utf8(F.col("kept").cast("string")))
-    return left.withColumn("text", text).withColumn(
-        "n_chars", F.length("text").cast("long")).select(docs.columns)
+    left = remove_repeats(set_aside(docs)).where("n_removed = 0 or n_removed < n_bytes")
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(whole_characters("kept"))
+    cut = put_back(left.withColumn("text", text), docs)
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return add_leaks(docs, read_table(spark, base, "benchmark")).where(
-        F.size("leaks") == 0).select(docs.columns)
+    return put_back(add_leaks(set_aside(docs), read_table(spark, base, "benchmark")).where(
+        F.size("leaks") == 0), docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
