@@ -3,8 +3,8 @@
 Jobs that need durable scratch space (stream checkpoints, pane stores, lineage cuts) place it
 under the folder the cluster names in ``spark.checkpoint.dir``.  That folder must be shared by
 all executors (HDFS, S3, a network mount); a machine-local temporary folder would lose data
-when an executor is lost.  ``scratch_dir`` reads the setting from the session and only falls
-back to a caller-supplied default, which tests use.
+when an executor is lost.  ``scratch_dir`` reads the setting from the session, and uses the warehouse
+folder if there is none.
 """
 
 from __future__ import annotations

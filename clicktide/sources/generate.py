@@ -6,8 +6,7 @@ to 5, both bounds included.  A draw depends only on its id and the seed, never o
 partitioned, so the same parameters give the same table on any cluster layout.
 
 The city lookup is an equi-join on a draw bucket plus a range check, so it stays exact and
-cheap whatever the number of cities; the bucketed city table is broadcast only after its size
-has been checked.
+cheap whatever the number of cities.
 """
 
 from __future__ import annotations
