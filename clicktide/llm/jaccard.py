@@ -128,19 +128,19 @@ def describe(texts: list[bytes], levels: np.ndarray) -> list[tuple[int, int, int
 def add_sets(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     def run(batches):
         for batch in batches:
-            ids, texts = batch.column(0), utf8(batch.column(1).to_pylist())
+            texts = utf8(batch.column(2).to_pylist())
             for part in slices([len(t) for t in texts]):
                 size, key, shared, prefix = zip(*describe(texts[part], levels))
                 ends = np.cumsum([0] + [len(p) for p in prefix])
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(part.start, part.stop - part.start), pa.array(size, pa.int64()),
-                     pa.array(key, pa.int64()), pa.array(shared, pa.int32()),
+                    [*(batch.column(i).slice(part.start, part.stop - part.start) for i in (0, 1)),
+                     pa.array(size, pa.int64()), pa.array(key, pa.int64()), pa.array(shared, pa.int32()),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                               pa.array(np.concatenate(prefix).view(np.int64)))],
-                    ["doc_id", "size", "key", "shared", "prefix"])
+                    ["doc_id", "hash", "size", "key", "shared", "prefix"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, size long, key long, shared int, prefix array<long>")
+    return docs.select("doc_id", F.xxhash64("text").alias("hash"), "text").mapInArrow(
+        run, "doc_id long, hash long, size long, key long, shared int, prefix array<long>")
 
 
 def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -215,18 +215,24 @@ OVERLAP = f"({SIMILARITY} * (size_a + size_b) + {99 + SIMILARITY}) div {100 + SI
 ABLE = f"least(size_a - alone_a, size_b - alone_b) >= {OVERLAP}"
 
 
-def central_links(crowded: DataFrame) -> DataFrame:
-    """Links of sets to the most central one of those that share a shingle.
+def rarest(crowded: DataFrame) -> DataFrame:
+    """The rows of ``crowded`` of which similar sets have at least one in common."""
+    return crowded.where(F.col("place") <= F.col("size") - needed_sql("size"))
+
+
+def central_pairs(crowded: DataFrame) -> DataFrame:
+    """Pairs of sets and the most central one of those that share one of their rarest shingles.
 
     The text from which a group of copies was edited has no shingle of its own, so that most
     of the group is similar to it.
     """
+    prefix = rarest(crowded)
     order = F.struct("alone", -F.col("size"), "key")
-    central = crowded.groupBy("token").agg(F.min_by("key", order).alias("b"),
-                                           F.min_by("size", order).alias("size_b"))
-    return crowded.join(central, "token").where("key <> b").groupBy(
-        F.col("key").alias("a"), "b", F.col("size").alias("size_a"), "size_b").agg(
-        F.count("*").alias("n")).where(f"n >= {OVERLAP}").select("a", "b")
+    central = prefix.groupBy("token").agg(*(F.min_by(c, order).alias(f"{c}_b")
+                                            for c in ("key", "size", "alone")))
+    return prefix.withColumnsRenamed({"size": "size_a", "alone": "alone_a"}).join(
+        central, "token").where(f"key <> key_b and {ABLE}").select(
+        F.least("key", "key_b").alias("a"), F.greatest("key", "key_b").alias("b")).distinct()
 
 
 def with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -258,8 +264,7 @@ def crowded_pairs(crowded: DataFrame, classes: DataFrame) -> DataFrame:
     With rare shingles first, one is enough to tell: the rest of both sets after it must still
     hold all others that they have to share.
     """
-    prefix = crowded.where(F.col("place") <= F.col("size") - needed_sql("size"))
-    return two_sides(with_class(prefix, classes)).where(
+    return two_sides(with_class(rarest(crowded), classes)).where(
         f"least(size_a - place_a, size_b - place_b) >= {OVERLAP} and {ABLE}").select(
         "a", "b").distinct()
 
@@ -270,11 +275,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Words are what white space separates, with A to Z in lower case; two documents are linked
     when their sets of five-word shingles have a Jaccard similarity of 0.8 or more.  Returns
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.  Null
-    and empty texts are linked with nothing.
+    and empty texts are linked with nothing.  Every row of a repeated id has a row in the result.
     """
     described = stored(add_sets(docs, frequency_levels(docs)), "shingle-sets")
     sets = described.where("size > 0").groupBy("key").agg(
-        F.min("doc_id").alias("first"), F.min("shared").alias("shared"),
+        F.min(F.struct("doc_id", "hash")).alias("first"), F.min("shared").alias("shared"),
         F.max("size").alias("size"))
     by_token = Window.partitionBy("token")
     buckets = stored(
@@ -285,9 +290,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .where("members > 1"), "buckets")
     hot = F.count_if(F.col("members") > FREQUENT).alias("hot")
     facts = stored(buckets.groupBy("key").agg(hot).join(sets, "key"), "set-facts")
-    texts = stored(docs.select("doc_id", "text").join(
-        facts, F.col("doc_id") == F.col("first")).select("key", "size", "text"),
-        "compared-texts")
+    # An id may have several rows; one text of each set is enough.
+    chosen = facts.select("key", "size", "first.*")
+    texts = stored(docs.select("doc_id", F.xxhash64("text").alias("hash"), "text").join(
+        chosen, ["doc_id", "hash"]).dropDuplicates(["doc_id", "hash", "key"]).select(
+        "key", "size", "text"), "compared-texts")
 
     def hubs(hub: str) -> DataFrame:
         return buckets.where(F.col("members") <= FREQUENT).where(F.col("key") != F.col(hub)).groupBy(
@@ -298,7 +305,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "n + hot >= shared").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     crowded = crowded_sets(texts.join(crowded_keys(buckets, facts), "key", "left_semi"))
-    links = stored(similar(chosen, texts).unionByName(central_links(crowded)), "links")
+    links = stored(similar(chosen.unionByName(central_pairs(crowded)).distinct(), texts), "links")
     classes = connected_components(links)
     pairs = rare_pairs(buckets, classes, facts).unionByName(crowded_pairs(crowded, classes))
     more = stored(similar(pairs.distinct(), texts), "more-links")

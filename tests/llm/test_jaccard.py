@@ -52,14 +52,25 @@ def expected(rows):
     return {key: (len(sets[key]), low[key]) for key in sets}
 
 
-@pytest.mark.parametrize("frequent", [jaccard.FREQUENT, 5])
-def test_classes_equal_those_of_all_pairs(spark, monkeypatch, frequent):
+def classes(spark, rows):
+    docs = spark.createDataFrame([(*row, "x", "y") for row in rows], SCHEMA)
+    return [(r.doc_id, (r.n_shingles, r.component_id)) for r in jaccard.near_duplicates(docs).collect()]
+
+
+@pytest.mark.parametrize("frequent, times", [(jaccard.FREQUENT, 1), (5, 1), (5, 2)])
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch, frequent, times):
     monkeypatch.setattr(jaccard, "FREQUENT", frequent)
     rows = list(enumerate(texts()))
     DRAW.shuffle(rows)
-    docs = spark.createDataFrame([(*row, "x", "y") for row in rows], SCHEMA)
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(docs).collect()}
-    assert found == expected(rows)
+    found = classes(spark, rows * times)
+    assert len(found) == times * len(rows)
+    assert dict(found) == expected(rows) and len(set(found)) == len(rows)
+
+
+def test_an_id_with_two_texts(spark):
+    one, two, other = (" ".join(prose(size)) for size in (30, 40, 50))
+    found = classes(spark, [(1, one), (1, two), (2, one), (3, two), (4, other)])
+    assert sorted(found) == [(1, (26, 1)), (1, (36, 1)), (2, (26, 1)), (3, (36, 1)), (4, (46, 4))]
 
 
 def test_empty_table(spark):
