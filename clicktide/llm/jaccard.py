@@ -2,13 +2,13 @@
 
 The shingles of a document are ordered from rare to frequent ones, and then by their hash.  How
 frequent they are is told by a table of fixed size that counts them roughly; any order that all
-documents share keeps every link.  Two sets with the wanted similarity share at least ``m`` shingles of their prefixes if these are ``m - 1`` longer than a plain prefix
-filter needs.  Documents whose prefix holds frequent shingles, and so would cost many
+documents share keeps every link.  Two sets with the wanted similarity share at least ``m``
+shingles of their prefixes if these are ``m - 1`` longer than a plain prefix filter needs.  Documents whose prefix holds frequent shingles, and so would cost many
 candidates, get longer prefixes, and must share more of them before they are compared.  With
 more shared shingles than frequent ones, frequent ones needn't be paired at all.
 
-Documents that may share frequent shingles only are crowded.  Their whole sets are ordered anew,
-by how many crowded documents have a shingle, so that prefixes hold the rarest ones: a passage
+Documents that may share frequent shingles only are crowded.  Their sets are ordered anew, by
+how many crowded documents have a shingle, so that prefixes hold the rarest ones: a passage
 that many texts quote no longer makes candidates of them.
 
 Candidates are first compared with one document of each shingle's bucket only.  Pairs that this
@@ -71,12 +71,8 @@ def slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(44)).astype(np.int64)
 
 
-def frequency_levels(docs: DataFrame) -> np.ndarray:
-    """How frequent the shingles of each counter are: 0 for usual ones, else the larger the more.
-
-    Many rare shingles share a counter.  It is above the usual if it exceeds what these give by
-    six times their spread; each level doubles that.
-    """
+def rough_counts(docs: DataFrame) -> np.ndarray:
+    """How many sets hold a shingle of each counter.  Many shingles share a counter."""
     def count(batches):
         total = np.zeros(SLOTS, np.int64)
         for batch in batches:
@@ -96,11 +92,20 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
     schema = "part long, counts binary"
     found = docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(
         add, schema).collect()
-    counts = np.zeros((SLOTS // TOGETHER, TOGETHER))
+    counts = np.zeros((SLOTS // TOGETHER, TOGETHER), np.int64)
     for row in found:
         counts[row.part] = np.frombuffer(row.counts, np.int64)
+    return counts.ravel()
+
+
+def frequency_levels(counts: np.ndarray) -> np.ndarray:
+    """How frequent the shingles of each counter are: 0 for usual ones, else the larger the more.
+
+    A counter is above the usual if it exceeds what rare shingles give by six times their spread;
+    each level doubles that.
+    """
     usual = np.median(counts)
-    above = (counts.ravel() - usual) / (6 * (usual ** 0.5 + 1))
+    above = (counts - usual) / (6 * (usual ** 0.5 + 1))
     return np.where(above > 1, 1 + np.log2(np.maximum(above, 1)), 0).astype(np.uint8)
 
 
@@ -183,30 +188,43 @@ def crowded_keys(buckets: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def crowded_sets(texts: DataFrame) -> DataFrame:
-    """A row for each shingle of these sets that another one has too.
+    """The rarest shingles of these sets, a row for each that another set has among its own too.
 
-    ``place`` counts a set's shingles from the rarest to the most frequent one among these sets;
-    ``alone`` is how many of them no other set has.
+    Similar sets have at least one of them in common.  ``place`` counts a set's shingles from the
+    rarest to the most frequent one; ``alone`` is how many of them surely no other set has.  Rough
+    counts tell which shingles come first, as far as they can tell them apart, and exact ones
+    the rest.  So a set's frequent shingles are never written out.
     """
+    counts = rough_counts(texts)
+    step = 1 + int(6 * np.median(counts) ** 0.5)
+
     def run(batches):
         for batch in batches:
             column = utf8(batch.column(2).to_pylist())
             for part in slices([len(t) for t in column]):
-                sets = shingle_sets(column[part])
-                rows = np.repeat(np.arange(part.start, part.stop), [len(s) for s in sets])
+                rows, alone, levels, tokens = [], [], [], []
+                for row, own in enumerate(shingle_sets(column[part]), part.start):
+                    count = counts[slots(own)]
+                    level, last = count // step, len(own) - needed(len(own))
+                    first = level <= np.partition(level, last)[last]
+                    rows.append(np.full(first.sum(), row))
+                    alone.append(np.full(first.sum(), (count == 1).sum()))
+                    levels.append(level[first])
+                    tokens.append(own[first].view(np.int64))
+                rows = pa.array(np.concatenate(rows))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
-                     pa.array(np.concatenate(sets).view(np.int64))], ["key", "size", "token"])
+                    [batch.column(0).take(rows), batch.column(1).take(rows),
+                     *(pa.array(np.concatenate(c)) for c in (alone, levels, tokens))],
+                    ["key", "size", "alone", "level", "token"])
 
     tokens = stored(texts.select("key", "size", "text").mapInArrow(
-        run, "key long, size long, token long"), "crowded-shingles")
-    counts = tokens.groupBy("token").agg(F.count("*").alias("members"))
-    ordered = tokens.join(counts, "token").groupBy("key", "size").agg(
-        F.sort_array(F.collect_list(F.struct("members", "token"))).alias("order"),
-        F.count_if(F.col("members") == 1).alias("alone"))
+        run, "key long, size long, alone long, level long, token long"), "crowded-shingles")
+    members = tokens.groupBy("token").agg(F.count("*").alias("members"))
+    ordered = tokens.join(members, "token").groupBy("key", "size", "alone").agg(
+        F.sort_array(F.collect_list(F.struct("level", "members", "token"))).alias("order"))
     return stored(ordered.select("key", "size", "alone", F.posexplode("order").alias("place", "of"))
-                  .where("of.members > 1").select("key", "size", "alone", "place", "of.token"),
-                  "crowded-sets")
+                  .where("of.members > 1").where(F.col("place") <= F.col("size") - needed_sql("size"))
+                  .select("key", "size", "alone", "place", "of.token"), "crowded-sets")
 
 
 #: Shingles that similar sets ``a`` and ``b`` have in common, at the least.
@@ -215,22 +233,16 @@ OVERLAP = f"({SIMILARITY} * (size_a + size_b) + {99 + SIMILARITY}) div {100 + SI
 ABLE = f"least(size_a - alone_a, size_b - alone_b) >= {OVERLAP}"
 
 
-def rarest(crowded: DataFrame) -> DataFrame:
-    """The rows of ``crowded`` of which similar sets have at least one in common."""
-    return crowded.where(F.col("place") <= F.col("size") - needed_sql("size"))
-
-
 def central_pairs(crowded: DataFrame) -> DataFrame:
     """Pairs of sets and the most central one of those that share one of their rarest shingles.
 
     The text from which a group of copies was edited has no shingle of its own, so that most
     of the group is similar to it.
     """
-    prefix = rarest(crowded)
     order = F.struct("alone", -F.col("size"), "key")
-    central = prefix.groupBy("token").agg(*(F.min_by(c, order).alias(f"{c}_b")
+    central = crowded.groupBy("token").agg(*(F.min_by(c, order).alias(f"{c}_b")
                                             for c in ("key", "size", "alone")))
-    return prefix.withColumnsRenamed({"size": "size_a", "alone": "alone_a"}).join(
+    return crowded.withColumnsRenamed({"size": "size_a", "alone": "alone_a"}).join(
         central, "token").where(f"key <> key_b and {ABLE}").select(
         F.least("key", "key_b").alias("a"), F.greatest("key", "key_b").alias("b")).distinct()
 
@@ -264,7 +276,7 @@ def crowded_pairs(crowded: DataFrame, classes: DataFrame) -> DataFrame:
     With rare shingles first, one is enough to tell: the rest of both sets after it must still
     hold all others that they have to share.
     """
-    return two_sides(with_class(rarest(crowded), classes)).where(
+    return two_sides(with_class(crowded, classes)).where(
         f"least(size_a - place_a, size_b - place_b) >= {OVERLAP} and {ABLE}").select(
         "a", "b").distinct()
 
@@ -277,7 +289,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.  Null
     and empty texts are linked with nothing.  Every row of a repeated id has a row in the result.
     """
-    described = stored(add_sets(docs, frequency_levels(docs)), "shingle-sets")
+    described = stored(add_sets(docs, frequency_levels(rough_counts(docs))), "shingle-sets")
     sets = described.where("size > 0").groupBy("key").agg(
         F.min(F.struct("doc_id", "hash")).alias("first"), F.min("shared").alias("shared"),
         F.max("size").alias("size"))
@@ -304,7 +316,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         facts.select(F.col("key").alias("a"), "shared", "hot"), "a").where(
         "n + hot >= shared").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    crowded = crowded_sets(texts.join(crowded_keys(buckets, facts), "key", "left_semi"))
+    crowded = crowded_sets(texts.join(stored(crowded_keys(buckets, facts), "crowded-keys"),
+                                      "key", "left_semi"))
     links = stored(similar(chosen.unionByName(central_pairs(crowded)).distinct(), texts), "links")
     classes = connected_components(links)
     pairs = rare_pairs(buckets, classes, facts).unionByName(crowded_pairs(crowded, classes))
