@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.clock import DAY_MS, HOUR_MS, day_of, floor_div, floor_to, unix_day
+from clicktide.operators.overlap import shared_owners
 from clicktide.operators.parse import typed_clicks
+from clicktide.operators.ranking import top_k
 from clicktide.operators.records import RECORD_KEYS
 from clicktide.operators.running_topk import running_changes, running_top_k
 from clicktide.operators.windows import bucket_start
@@ -159,3 +161,28 @@ def late_click_rank_changes(spark: SparkSession, base: str, k: int = 3) -> DataF
     return per_group.join(changed, group, "left").select(
         F.col("day").cast("string").alias("day"), "area", "late_clicks",
         F.coalesce("rank_changes", F.lit(0)).cast("long").alias("rank_changes"))
+
+
+def related_ads(spark: SparkSession, base: str, k: int = 10, least_shared: int = 2) -> DataFrame:
+    """For each ad, the ``k`` ads whose clickers overlap most with its own.
+
+    ``similarity`` is the number of users who clicked both ads, by those who clicked either.
+    Pairs with fewer than ``least_shared`` common users are left out: they say too little.
+    """
+    path = scratch_dir(spark, "ad-users")
+    # Copies of a record need no care of their own: each ad and user count once.
+    typed_clicks(read_table(spark, base, "ad_log"), ["ad_id", "user_id"], keys=[],
+                 dedupe=False).distinct().write.parquet(path)
+    used = spark.read.schema("ad_id string, user_id string").parquet(path)
+    pairs = shared_owners(used, "ad_id", "user_id").where(F.col("shared") >= least_shared)
+    both = pairs.select("shared", F.inline(F.array(
+        F.struct(F.col("a").alias("ad_id"), F.col("b").alias("related_ad_id")),
+        F.struct(F.col("b").alias("ad_id"), F.col("a").alias("related_ad_id")))))
+    users = used.groupBy("ad_id").agg(F.count(F.lit(1)).alias("users"))
+    related = users.select(F.col("ad_id").alias("related_ad_id"), F.col("users").alias("related_users"))
+    scored = both.join(users, "ad_id").join(related, "related_ad_id").select(
+        "ad_id", "related_ad_id", F.col("shared").alias("shared_users"),
+        (F.col("shared") / (F.col("users") + F.col("related_users") - F.col("shared")))
+        .alias("similarity"))
+    return top_k(scored, ["ad_id"], "similarity", "related_ad_id", k).select(
+        "ad_id", "rnk", "related_ad_id", "shared_users", "similarity")

@@ -41,3 +41,19 @@ SELECT c.day, c.ad_id, count(*) AS clicks, count(*) FILTER (b.user_id IS NULL) A
        count(DISTINCT b.user_id) AS blocked_users
 FROM clicks c LEFT JOIN blocked b ON b.day = c.day AND b.user_id = c.user_id
 GROUP BY c.day, c.ad_id"""
+
+RELATED_ADS_SQL = "WITH " + VALID_CLICKS + """,
+used AS (SELECT DISTINCT ad_id, user_id FROM clicks),
+users AS (SELECT ad_id, count(*) AS users FROM used GROUP BY ad_id),
+pairs AS (
+    SELECT a.ad_id, b.ad_id AS related_ad_id, count(*) AS shared_users
+    FROM used a JOIN used b ON a.user_id = b.user_id AND a.ad_id <> b.ad_id
+    GROUP BY ALL HAVING count(*) >= 2
+),
+scored AS (
+    SELECT p.*, shared_users / (u.users + r.users - shared_users) AS similarity
+    FROM pairs p JOIN users u ON u.ad_id = p.ad_id JOIN users r ON r.ad_id = p.related_ad_id
+)
+SELECT ad_id, row_number() OVER (PARTITION BY ad_id ORDER BY similarity DESC, related_ad_id) AS rnk,
+       related_ad_id, shared_users, similarity
+FROM scored QUALIFY rnk <= 10"""

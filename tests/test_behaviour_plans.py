@@ -18,6 +18,7 @@ CASES = [
     (plans.ad_area_share_trend, sql.AD_AREA_SHARE_TREND_SQL),
     (plans.user_click_sessions, sql.USER_CLICK_SESSIONS_SQL),
     (plans.abuse_filtered_clicks, sql.ABUSE_FILTERED_CLICKS_SQL),
+    (plans.related_ads, sql.RELATED_ADS_SQL),
 ]
 DAY_MS = 86_400_000
 
