@@ -3,12 +3,14 @@
 A random walk embeds a run of words so that runs a few edits apart agree in most places
 (Chakraborty, Goldenberg and Koucky, 2016).  Items and item-sized windows of the documents that
 agree in a few sampled places are candidates; walks and samples are repeated until the wanted
-share of passages is found.  The exact edit distance then decides.
+share of passages is found.  The exact edit distance then decides.  Short items, which leave a walk
+too few steps, are found by their exact sequence of words.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
@@ -30,8 +32,14 @@ AGREEMENT = 0.45
 PLACES = 3
 #: Samples taken from one walk.
 SAMPLES = 8
-#: Shorter items are no evidence of a leak.
+#: Shorter items must be there word for word.
 LEAST_WORDS = 8
+#: Scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
+                      "\uf900-\ufaff\U00020000-\U0003ffff]")
+#: A byte that no UTF-8 text has.  It separates words.
+MARK = b"\xff"
+SEPARATORS = SIGNS[:255] + b" "
 #: Items that are sent to the documents at once; more take more passes.
 BLOCK = 2000
 LEAKS = T.ArrayType(T.StructType([
@@ -54,6 +62,25 @@ def walk(words: np.ndarray, begin: np.ndarray, steps: int, seed: int) -> np.ndar
     return out
 
 
+def spaced(text: bytes) -> bytes:
+    """``text`` with marks around every character of a script without spaces."""
+    if text.isascii() or not UNSPACED.search(decoded := text.decode("utf-8", "replace")):
+        return text
+    return UNSPACED.sub("\udcff\\g<0>\udcff", decoded).encode("utf-8", "surrogateescape")
+
+
+def characters(text: bytes) -> int:
+    """Length of a text without its marks."""
+    return len(text.replace(MARK, b"").decode("utf-8", "replace"))
+
+
+def runs_of(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from every place on."""
+    factors = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
+    count = max(len(words) - size + 1, 0)
+    return sum(words[i:i + count] * factor for i, factor in enumerate(factors))
+
+
 def repeats(recall: float, agreement: float = AGREEMENT) -> int:
     """Samples needed for one to agree in all its places with probability ``recall``."""
     return math.ceil(math.log(1 - recall) / math.log(1 - agreement ** PLACES))
@@ -87,12 +114,16 @@ class Items:
 
     def __init__(self, rows: list[tuple[int, bytes]], tolerance: float = TOLERANCE,
                  recall: float = RECALL):
-        hashes, owner, _, _ = word_hashes([text for _, text in rows], SIGNS)
+        hashes, owner, _, _ = word_hashes([spaced(text) for _, text in rows], SEPARATORS)
         self.tolerance, self.ids, self.items = tolerance, [], []
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for number, (item_id, _) in enumerate(rows):
-            if (owner == number).sum() >= LEAST_WORDS:
+            item = hashes[owner == number]
+            if len(item) >= LEAST_WORDS:
                 self.ids.append(item_id)
-                self.items.append(hashes[owner == number])
+                self.items.append(item)
+            elif len(item):
+                self.short[len(item)][int(runs_of(item, len(item))[0])].append(item_id)
         self.slots = np.zeros(1 << 20, bool)
         bands = defaultdict(list)
         for number, item in enumerate(self.items):
@@ -145,9 +176,31 @@ class Items:
                     found.append(np.stack([begin[hit[near]], entries[entry[near]]], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
+    def exact(self, words: np.ndarray, owner: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Short items, with first word and length of their first copy in each text."""
+        for size, known in self.short.items():
+            keys, seen = runs_of(words, size), set()
+            for begin in np.flatnonzero(np.isin(keys, np.array(list(known), np.uint64))).tolist():
+                place = owner[begin], keys[begin]
+                if owner[begin + size - 1] == owner[begin] and place not in seen:
+                    seen.add(place)
+                    yield from ((item_id, begin, size) for item_id in known[int(keys[begin])])
+
     def find(self, texts: list[bytes]) -> list[list[dict]]:
         """The closest run for each item that is within its edits in each text."""
-        words, owner, first, end = word_hashes(texts, SIGNS)
+        texts = [spaced(text) for text in texts]
+        words, owner, first, end = word_hashes(texts, SEPARATORS)
+        out: list[list[dict]] = [[] for _ in texts]
+
+        def note(item_id: int, edits: int, size: int, start: int, stop: int) -> None:
+            text = texts[owner[start]]
+            begin = characters(text[:first[start]])
+            out[owner[start]].append({
+                "item_id": item_id, "edits": edits, "item_words": size, "start": begin,
+                "end": begin + characters(text[first[start]:end[stop - 1]])})
+
+        for item_id, start, size in self.exact(words, owner):
+            note(item_id, 0, size, start, start + size)
         spans: dict[tuple[int, int], list[list[int]]] = defaultdict(list)
         for begin, item in self.candidates(words).tolist():
             size = len(self.items[item])
@@ -157,7 +210,6 @@ class Items:
                 runs[-1][1] = begin + size + slack
             else:
                 runs.append([begin - slack, begin + size + slack])
-        out: list[list[dict]] = [[] for _ in texts]
         for (text, item), runs in spans.items():
             pattern = self.items[item].tolist()
             low, high = np.searchsorted(owner, [text, text + 1])
@@ -169,14 +221,9 @@ class Items:
                     edits, length = closest(pattern, run)
                     matches.append((edits, start, start + length))
             edits, start, stop = min(matches, default=(len(pattern), 0, 0))
-            if edits > allowed:
-                continue
-            _, length = closest(pattern[::-1], words[start:stop][::-1].tolist())
-            begin = len(texts[text][:first[stop - length]].decode("utf-8", "replace"))
-            out[text].append({
-                "item_id": self.ids[item], "edits": edits, "item_words": len(pattern),
-                "start": begin, "end": begin + len(
-                    texts[text][first[stop - length]:end[stop - 1]].decode("utf-8", "replace"))})
+            if edits <= allowed:
+                _, length = closest(pattern[::-1], words[start:stop][::-1].tolist())
+                note(self.ids[item], edits, len(pattern), stop - length, stop)
         return out
 
 
@@ -198,8 +245,9 @@ def add_leaks(docs: DataFrame, items: DataFrame, tolerance: float = TOLERANCE,
     """``docs`` with ``leaks``: the items of ``item_id``, ``text`` that each whole text holds.
 
     Words are compared without case and signs.  A leak gives the edits between item and
-    passage, in words, and the passage's place in characters.  Null and empty texts and items,
-    and items of fewer than eight words, have no leaks.
+    passage, in words, and the passage's place in characters.  Items of fewer than eight words must
+    be there without edits.  Each character of a script without spaces counts as a word.  Null and
+    empty texts and items have no leaks.
     """
     out = docs.drop("leaks").withColumn("leaks", F.array().cast(LEAKS))
     for rows in blocks(items):

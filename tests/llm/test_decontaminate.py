@@ -54,6 +54,29 @@ def test_recall_of_edited_passages_and_no_false_alarm():
     assert not any(index.find([" ".join(prose(3000)).encode() for _ in range(50)]))
 
 
+def test_short_items_word_for_word():
+    items = ["Who wrote the first long novel?", "yes", "\u8c01\u5199\u4e86\u8fd9\u672c\u4e66",
+             "\u4eca\u5929\u5929\u6c14\u5f88\u597d\u6211\u4eec\u53bb\u516c\u56ed", ""]
+    texts = ["So, who wrote the FIRST long novel", "who wrote the second long novel", "yes and yes",
+             f"\u00e9t\u00e9 \u6211\u95ee{items[2]}\u5417", f"\u4ed6\u8bf4{items[3]}\u73a9", "", "who wrote the first long",
+             "novel"]
+    found = Items([(i, item.encode()) for i, item in enumerate(items)]).find([t.encode() for t in texts])
+    assert [[leak["item_id"] for leak in leaks] for leaks in found] == [[0], [], [1], [2], [3], [], [], []]
+    assert [texts[i][found[i][0]["start"]:found[i][0]["end"]] for i in (0, 2, 3, 4)] == [
+        "who wrote the FIRST long novel", "yes", items[2], items[3]]
+
+
+def test_search_equals_brute_force_over_small_texts():
+    items = [prose(DRAW.randint(1, 7)) for _ in range(40)]
+    texts = [prose(DRAW.randint(0, 60)) + DRAW.choice(items) + prose(DRAW.randint(0, 5)) for _ in range(60)]
+    found = Items([(i, " ".join(item).encode()) for i, item in enumerate(items)]).find(
+        [" ".join(text).encode() for text in texts])
+    for text, leaks in zip(texts, found):
+        assert {leak["item_id"] for leak in leaks} == {
+            i for i, item in enumerate(items)
+            if any(text[at:at + len(item)] == item for at in range(len(text)))}
+
+
 def test_tables_with_odd_rows(spark):
     item = "one two three four five six seven eight nine ten"
     docs = spark.createDataFrame(
@@ -62,7 +85,7 @@ def test_tables_with_odd_rows(spark):
     items = spark.createDataFrame([(7, item), (7, item), (8, None), (9, "one two")],
                                   "item_id long, text string")
     rows = add_leaks(docs, items).orderBy("doc_id").collect()
-    assert [[leak.item_id for leak in r.leaks] for r in rows] == [[7], [7], [], [], []]
-    assert (rows[0].leaks[0].start, rows[0].leaks[0].edits) == (4, 0)
+    assert [[leak.item_id for leak in r.leaks] for r in rows] == [[9, 7], [9, 7], [], [], [9]]
+    assert (rows[0].leaks[1].start, rows[0].leaks[1].edits) == (4, 0)
     assert add_leaks(docs, items.limit(0)).where("size(leaks) > 0").count() == 0
     assert add_leaks(docs.limit(0), items).count() == 0
