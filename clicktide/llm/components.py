@@ -13,7 +13,7 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     executor costs nothing that is done."""
     spark = frame.sparkSession
     path = scratch_dir(spark, purpose)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

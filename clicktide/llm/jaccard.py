@@ -12,7 +12,8 @@ how many crowded documents have a shingle, so that prefixes hold the rarest ones
 that many texts quote no longer makes candidates of them.
 
 Candidates are first compared with one document of each shingle's bucket only.  Pairs that this
-has already put into one class aren't compared again, which spares large groups of copies.
+has already put into one class aren't compared again, which spares large groups of copies.  A few
+bytes of marks for each set rule out most other candidates, so that few texts have to be moved.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ SHARED = 4
 FREQUENT = 100
 #: Counters of the table of frequencies, and how many are summed together.
 SLOTS, TOGETHER = 1 << 20, 1 << 12
+#: Bits of a set's marks.
+MARKS = 512
 FACTORS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -71,6 +74,16 @@ def slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(44)).astype(np.int64)
 
 
+def marks(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each of ``MARKS`` kinds of shingles: whether the set has an odd number of them.
+
+    A shingle that only one of two sets has changes one bit.  So two sets differ in at least as
+    many shingles as their marks differ in bits.
+    """
+    kind = (shingles % np.uint64(MARKS)).astype(np.int64)
+    return np.packbits(np.bincount(kind, minlength=MARKS) & 1 == 1).view(np.int64)
+
+
 def rough_counts(docs: DataFrame) -> np.ndarray:
     """How many sets hold a shingle of each counter.  Many shingles share a counter."""
     def count(batches):
@@ -109,8 +122,8 @@ def frequency_levels(counts: np.ndarray) -> np.ndarray:
     return np.where(above > 1, 1 + np.log2(np.maximum(above, 1)), 0).astype(np.uint8)
 
 
-def describe(texts: list[bytes], levels: np.ndarray) -> list[tuple[int, int, int, np.ndarray]]:
-    """Size, set id, shared shingles asked for, and prefix of each text's set.
+def describe(texts: list[bytes], levels: np.ndarray) -> list[tuple[int, int, int, np.ndarray, np.ndarray]]:
+    """Size, set id, shared shingles asked for, marks, and prefix of each text's set.
 
     A set that comes again among these texts has no prefix the second time.
     """
@@ -118,15 +131,16 @@ def describe(texts: list[bytes], levels: np.ndarray) -> list[tuple[int, int, int
     for own in shingle_sets(texts):
         key = xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63)
         if key in seen:
-            out.append((len(own), key, seen[key], own[:0]))
+            out.append((len(own), key, *seen[key], own[:0]))
             continue
-        level = levels[slots(own)]
+        level, marked = levels[slots(own)], marks(own)
         plain = len(own) - needed(len(own)) + SHARED
         frequent = max(0, min(plain, len(own)) - int((level == 0).sum()))
         if level.any():
             own = own[np.argsort(level, kind="stable")]
-        shared = seen[key] = min(SHARED + 2 * frequent, needed(len(own)))
-        out.append((len(own), key, shared, own[:len(own) - needed(len(own)) + shared]))
+        shared = min(SHARED + 2 * frequent, needed(len(own)))
+        seen[key] = shared, marked
+        out.append((len(own), key, shared, marked, own[:len(own) - needed(len(own)) + shared]))
     return out
 
 
@@ -135,26 +149,42 @@ def add_sets(docs: DataFrame, levels: np.ndarray) -> DataFrame:
         for batch in batches:
             texts = utf8(batch.column(2).to_pylist())
             for part in slices([len(t) for t in texts]):
-                size, key, shared, prefix = zip(*describe(texts[part], levels))
+                size, key, shared, marked, prefix = zip(*describe(texts[part], levels))
                 ends = np.cumsum([0] + [len(p) for p in prefix])
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(i).slice(part.start, part.stop - part.start) for i in (0, 1)),
                      pa.array(size, pa.int64()), pa.array(key, pa.int64()), pa.array(shared, pa.int32()),
+                     pa.array(marked, pa.list_(pa.int64())),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                               pa.array(np.concatenate(prefix).view(np.int64)))],
-                    ["doc_id", "hash", "size", "key", "shared", "prefix"])
+                    ["doc_id", "hash", "size", "key", "shared", "marks", "prefix"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("hash"), "text").mapInArrow(
-        run, "doc_id long, hash long, size long, key long, shared int, prefix array<long>")
+        run, "doc_id long, hash long, size long, key long, shared int, marks array<long>, prefix array<long>")
+
+
+#: Shingles that similar sets ``a`` and ``b`` have in common, at the least.
+OVERLAP = f"({SIMILARITY} * (size_a + size_b) + {99 + SIMILARITY}) div {100 + SIMILARITY}"
+#: Shingles that only one of them has, at the least.
+DIFFERENT = "aggregate(zip_with(marks_a, marks_b, (x, y) -> bit_count(x ^ y)), 0, (n, bits) -> n + bits)"
+
 
+def possible(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Those pairs of sets ``a``, ``b`` that can be similar by their sizes and marks."""
+    for name in "ab":
+        pairs = pairs.join(facts.select(*(F.col(c).alias(name if c == "key" else f"{c}_{name}")
+                                          for c in ("key", "size", "marks"))), name)
+    return pairs.where(f"least(size_a, size_b) >= {OVERLAP}").where(
+        f"size_a + size_b - {DIFFERENT} >= 2 * ({OVERLAP})").select("a", "b")
 
-def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+
+def similar(pairs: DataFrame, facts: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs of sets ``a``, ``b`` whose similarity, counted exactly, is high enough."""
-    first = texts.select(F.col("key").alias("a"), F.col("text").alias("text_a"),
-                         F.col("size").alias("size_a"))
-    second = texts.select(F.col("key").alias("b"), F.col("text").alias("text_b"),
-                          F.col("size").alias("size_b"))
-    able = 100 * F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b")
+    pairs = stored(possible(pairs, facts), "candidates")
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    texts = texts.join(asked, "key", "left_semi")
+    first = texts.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
+    second = texts.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
 
     def run(batches):
         for batch in batches:
@@ -167,18 +197,17 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 yield batch.slice(part.start, part.stop - part.start).select(["a", "b"]).filter(
                     pa.array(100 * both >= SIMILARITY * union))
 
-    return pairs.join(first, "a").join(second, "b").where(able).select(
+    return pairs.join(first, "a").join(second, "b").select(
         "a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def crowded_keys(buckets: DataFrame, facts: DataFrame) -> DataFrame:
+def crowded_keys(facts: DataFrame) -> DataFrame:
     """Sets that can have a similar one with which they share frequent prefix shingles only.
 
     Of two such sets, the one that must share fewer has as many frequent shingles as that.  The
     other has these too, and a size near to it.
     """
-    frequent = buckets.where(F.col("members") > FREQUENT).select("token", "key").join(
-        facts.select("key", "size", "shared", "hot"), "key")
+    frequent = facts.select("key", "size", "shared", "hot", F.explode("frequent").alias("token"))
     sizes = frequent.where("hot >= shared").groupBy("token").agg(
         F.min("size").alias("least"), F.max("size").alias("most"))
     return frequent.join(sizes, "token").where(
@@ -227,8 +256,6 @@ def crowded_sets(texts: DataFrame) -> DataFrame:
                   .select("key", "size", "alone", "place", "of.token"), "crowded-sets")
 
 
-#: Shingles that similar sets ``a`` and ``b`` have in common, at the least.
-OVERLAP = f"({SIMILARITY} * (size_a + size_b) + {99 + SIMILARITY}) div {100 + SIMILARITY}"
 #: Whether they can have so many, as no other set has some of their shingles.
 ABLE = f"least(size_a - alone_a, size_b - alone_b) >= {OVERLAP}"
 
@@ -291,7 +318,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     described = stored(add_sets(docs, frequency_levels(rough_counts(docs))), "shingle-sets")
     sets = described.where("size > 0").groupBy("key").agg(
-        F.min(F.struct("doc_id", "hash")).alias("first"), F.min("shared").alias("shared"),
+        F.min(F.struct("doc_id", "hash", "marks")).alias("first"), F.min("shared").alias("shared"),
         F.max("size").alias("size"))
     by_token = Window.partitionBy("token")
     buckets = stored(
@@ -300,10 +327,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             "token", "key", F.count("*").over(by_token).alias("members"),
             F.min("key").over(by_token).alias("low"), F.max("key").over(by_token).alias("high"))
         .where("members > 1"), "buckets")
-    hot = F.count_if(F.col("members") > FREQUENT).alias("hot")
-    facts = stored(buckets.groupBy("key").agg(hot).join(sets, "key"), "set-facts")
+    frequent = F.collect_list(F.when(F.col("members") > FREQUENT, F.col("token")))
+    facts = stored(buckets.groupBy("key").agg(frequent.alias("frequent")).join(sets, "key").select(
+        "key", "frequent", F.size("frequent").alias("hot"), "shared", "size", "first.*"), "set-facts")
     # An id may have several rows; one text of each set is enough.
-    chosen = facts.select("key", "size", "first.*")
+    chosen = facts.select("key", "size", "doc_id", "hash")
     texts = stored(docs.select("doc_id", F.xxhash64("text").alias("hash"), "text").join(
         chosen, ["doc_id", "hash"]).dropDuplicates(["doc_id", "hash", "key"]).select(
         "key", "size", "text"), "compared-texts")
@@ -316,12 +344,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         facts.select(F.col("key").alias("a"), "shared", "hot"), "a").where(
         "n + hot >= shared").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    crowded = crowded_sets(texts.join(stored(crowded_keys(buckets, facts), "crowded-keys"),
+    crowded = crowded_sets(texts.join(stored(crowded_keys(facts), "crowded-keys"),
                                       "key", "left_semi"))
-    links = stored(similar(chosen.unionByName(central_pairs(crowded)).distinct(), texts), "links")
+    links = stored(similar(chosen.unionByName(central_pairs(crowded)).distinct(), facts, texts), "links")
     classes = connected_components(links)
     pairs = rare_pairs(buckets, classes, facts).unionByName(crowded_pairs(crowded, classes))
-    more = stored(similar(pairs.distinct(), texts), "more-links")
+    more = stored(similar(pairs.distinct(), facts, texts), "more-links")
     classes = connected_components(links.unionByName(more))
     placed = described.join(classes, described.key == classes.node, "left").select(
         "doc_id", "size", F.when(F.col("size") > 0, F.coalesce("component", "key")).alias("class"))

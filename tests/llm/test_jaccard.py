@@ -75,3 +75,29 @@ def test_an_id_with_two_texts(spark):
 
 def test_empty_table(spark):
     assert jaccard.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_sets_differ_in_at_least_as_many_shingles_as_their_marks_in_bits():
+    texts = [" ".join(words).encode() for words in (prose(300), prose(900), prose(8)) for _ in range(2)]
+    texts += [text[len(text) // 9:] for text in texts] + [b"one"]
+    sets = jaccard.shingle_sets(texts)
+    for a in sets:
+        for b in sets:
+            bits = int.from_bytes((jaccard.marks(a) ^ jaccard.marks(b)).tobytes()).bit_count()
+            assert bits <= len(set(a.tolist()) ^ set(b.tolist()))
+
+
+def test_texts_of_unlike_candidates_are_not_moved(spark, monkeypatch):
+    written = {}
+
+    def stored(frame, purpose, store=jaccard.stored):
+        written.setdefault(purpose, []).append(store(frame, purpose))
+        return written[purpose][-1]
+
+    monkeypatch.setattr(jaccard, "stored", stored)
+    passage, copied = prose(150), prose(200)
+    rows = [" ".join(passage + prose(150)) for _ in range(12)] + [
+        " ".join(copied + prose(4)) for _ in range(2)]
+    found = dict(classes(spark, list(enumerate(rows))))
+    assert [found[i][1] for i in range(14)] == [*range(13), 12]
+    assert sum(pairs.count() for pairs in written["candidates"]) == 1
