@@ -78,8 +78,12 @@ class QualityModel:
     base: float = 0.0
 
     def good(self, texts: list[bytes]) -> np.ndarray:
-        """Log odds of each text's length-weighted share of good lines."""
-        features, owner, length = sliced_features(texts)
+        """Log odds of each text's length-weighted share of good lines, a megabyte at a time."""
+        parts = slices([len(t) for t in texts], 1 << 20)
+        return np.concatenate([self.good_slice(texts[part]) for part in parts])
+
+    def good_slice(self, texts: list[bytes]) -> np.ndarray:
+        features, owner, length = line_features(texts)
         good = self.chain.marginals(features, np.append(True, owner[1:] != owner[:-1]))
         share = np.bincount(owner, good * (length + 1)) / np.bincount(owner, length + 1)
         share = np.clip(share, 1e-6, 1 - 1e-6)

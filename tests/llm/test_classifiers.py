@@ -2,11 +2,15 @@
 
 import itertools
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
 
 from clicktide.llm import crf, quality, toxicity
+from clicktide.llm.batches import add_from_text
 
 SCHEMA = "doc_id long, text string, score string"
 
@@ -67,3 +71,25 @@ def test_odd_rows_and_empty_tables(spark):
             found = add(docs, fit(docs, known)).collect()
             assert len(found) == 4 and all(0 <= r.score <= 1 for r in found)
             assert add(docs.limit(0), fit(docs.limit(0), known)).count() == 0
+
+
+def test_texts_of_a_batch_are_read_a_slice_at_a_time():
+    class Docs:
+        columns = ["doc_id", "text"]
+        schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType())])
+
+        def drop(self, *names):
+            return self
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    texts = [None] + ["é" * 500_000] * 32
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(33), "text": texts})
+    run = add_from_text(Docs(), T.StructType([T.StructField("size", T.LongType())]),
+                        lambda part: [[len(text) for text in part]])
+    tracemalloc.start()
+    sizes = [size for rows in run(iter([batch])) for size in rows.column(2).to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [0] + [1_000_000] * 32 and peak < 16_000_000
