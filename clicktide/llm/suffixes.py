@@ -99,6 +99,12 @@ def share_of(hashes: np.ndarray, shares: int) -> np.ndarray:
     return (hashes * np.uint64(shares)) >> np.uint64(HASH_BITS)
 
 
+def held_again(own: list[np.ndarray]) -> list[np.ndarray]:
+    """For lists of distinct hashes: which ones another list holds too.  All lists are sorted once."""
+    _, number, count = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
+    return np.split((count > 1)[number], np.cumsum([len(hashes) for hashes in own])[:-1])
+
+
 def find_shared(runs: DataFrame, shares: int) -> DataFrame:
     """For each ``run``, ``bits``: which of its ordered anchor hashes another run has too."""
     def send(batches):
@@ -113,9 +119,7 @@ def find_shared(runs: DataFrame, shares: int) -> DataFrame:
 
     def answer(frame: pd.DataFrame) -> pd.DataFrame:
         own = [np.cumsum(np.concatenate(unpack(data)), dtype=np.uint64) for data in frame["hashes"]]
-        found, count = np.unique(np.concatenate(own), return_counts=True)
-        again = found[count > 1]
-        bits = [np.packbits(np.isin(hashes, again)).tobytes() for hashes in own]
+        bits = [np.packbits(again).tobytes() for again in held_again(own)]
         return pd.DataFrame({"run": frame["run"], "share": frame["share"], "bits": bits})
 
     return runs.mapInArrow(send, "share int, run long, hashes binary").groupBy("share").applyInPandas(
@@ -163,8 +167,9 @@ def sorted_suffixes(batch: pa.RecordBatch, texts: list[bytes], bits: list[dict],
     rest, after = (x[np.argsort(after.view(f"S{LENGTH}").ravel(), kind="stable")]
                    for x in (rest, after))
     share, out = share_of(short(hashes[rest]), shares), {}
-    for number in np.unique(share).tolist():
-        mine = np.flatnonzero(share == number)
+    dealt = np.argsort(share, kind="stable")
+    numbers, starts = np.unique(share[dealt], return_index=True)
+    for number, mine in zip(numbers.tolist(), np.split(dealt, starts[1:])):
         rows, members = after[mine], rest[mine]
         common = common_prefixes(rows)
         tails = rows[np.arange(LENGTH) >= common[:, None]].tobytes()

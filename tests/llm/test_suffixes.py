@@ -1,6 +1,9 @@
 """Repeated passages against a search for every 50-byte string, in made-up texts."""
 
 import random
+import time
+
+import numpy as np
 
 from clicktide.llm import suffixes
 
@@ -54,3 +57,13 @@ def test_removed_bytes_equal_a_search_for_all_strings(spark):
 
 def test_empty_table(spark):
     assert suffixes.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_shared_hashes_of_many_lists_take_no_time_for_each_pair_of_lists():
+    lists = [np.arange(i * 1000, i * 1000 + 2000, dtype=np.uint64) for i in range(1000)]
+    start = time.process_time()
+    found = suffixes.held_again(lists)
+    assert time.process_time() - start < 3
+    assert not found[0][:1000].any() and found[0][1000:].all()
+    assert all(again.all() for again in found[1:-1])
+    assert found[-1][:1000].all() and not found[-1][1000:].any()
