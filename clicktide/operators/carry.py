@@ -7,7 +7,9 @@ and batch, for every batch that exists (holds at least one input row) from the k
 change on.
 
 Batches get a dense index first (``batch_index``) so that each change can be spread with
-``sequence(first, last)`` -- an exact, join-free expansion -- instead of a range join.  The
+``sequence(first, last)`` -- an exact, join-free expansion -- instead of a range join.  Times of
+batches are looked up before that, a block of batches at a time, so that the rows of the result,
+which are many times the input, are never shuffled or sorted.  The
 index is numbered within each UTC day (a window partitioned by day, at most 28,800 three-second
 batches per day) plus the day's offset from a one-row-per-day table, so no step orders all
 batches in a single task.
@@ -23,6 +25,9 @@ from pyspark.sql import functions as F
 from clicktide.functions.clock import DAY_MS, floor_div
 from clicktide.operators.windows import spread_partitions
 
+#: Batches whose times are looked up together.
+BLOCK = 512
+
 
 def batch_index(batches: DataFrame, batch_col: str, index_col: str = "batch_idx") -> DataFrame:
     """Distinct values of ``batch_col`` (epoch ms) with their dense 0-based rank."""
@@ -46,8 +51,8 @@ def carry_forward(changes: DataFrame, keys: Sequence[str], batch_col: str,
 
     ``changes`` holds ``keys``, ``batch_col`` and value columns; each row is the key's state
     as of that batch.  ``index`` comes from ``batch_index`` and lists every batch to report.
-    The expansion per key is bounded by the number of batches; the lookup of batch times is an
-    equi-join with the (time-bounded) index, which adaptive execution broadcasts when small.
+    The expansion per key is bounded by the number of batches.  Rows of one block of batches come
+    out together, key by key, so that they also take little room when they are written.
     """
     values = [c for c in changes.columns if c not in set(keys) | {batch_col}]
     total = index.select((F.max(index_col) + F.lit(1)).alias("t")).scalar()
@@ -55,9 +60,15 @@ def carry_forward(changes: DataFrame, keys: Sequence[str], batch_col: str,
     spans = (changes.join(index, batch_col)
              .select(*keys, *values, F.col(index_col).alias("_from"),
                      (F.coalesce(nxt, total) - F.lit(1)).alias("_to")))
-    # The spans are few and their expansion is large: spread them over an explicit number of
+    block = F.floor(F.col(index_col) / BLOCK).alias("_block")
+    times = index.groupBy(block).agg(F.sort_array(F.collect_list(batch_col)).alias("_times"))
+    parts = spans.select("*", F.explode(F.sequence(
+        F.floor(F.col("_from") / BLOCK), F.floor(F.col("_to") / BLOCK))).alias("_block"))
+    # The parts are few and their expansion is large: spread them over an explicit number of
     # partitions so the expansion is not left to the few tasks adaptive execution would keep.
-    spans = spans.repartition(spread_partitions(spans), *keys)
-    expanded = spans.select(*keys, *values,
-                            F.explode(F.sequence("_from", "_to")).alias(index_col))
-    return expanded.join(index, index_col).select(batch_col, *keys, *values)
+    parts = parts.repartition(spread_partitions(parts), "_block")
+    first = F.greatest(F.col("_from") - F.col("_block") * BLOCK, F.lit(0))
+    last = F.least(F.col("_to") - F.col("_block") * BLOCK, F.lit(BLOCK - 1))
+    return parts.join(times, "_block").select(
+        F.explode(F.slice("_times", (first + 1).cast("int"), (last - first + 1).cast("int"))).alias(batch_col),
+        *keys, *values)
