@@ -29,7 +29,7 @@ from clicktide.operators.carry import batch_index, carry_forward
 from clicktide.operators.running_topk import running_changes, running_top_k
 from clicktide.operators.sketches import heavy_hitters
 from clicktide.operators.windows import (bucket_end, bucket_start, in_trailing_window,
-                                         spread_partitions, windows_from_panes)
+                                         windows_from_panes)
 from clicktide.sources.tables import read_table
 
 BATCH_MS = 3_000
@@ -438,9 +438,8 @@ def click_trend_history_of(records: DataFrame, length_ms: int = TREND_LENGTH_MS,
     Valid clicks are deduplicated on record identity (near-unique keys, evenly spread), then
     counted per (ad, minute, pane) with a map-side partial aggregate, so even an (ad, minute)
     pair holding a large share of the clicks reaches the next shuffle as one row per pane and
-    task.  Pane counts are then hash-partitioned on (ad_id, minute) with an explicit partition
-    count, and turned into window counts by a running sum per key inside those partitions
-    (``windows_from_panes``), with work linear in the output.  The output itself is large
+    task.  Pane counts are then turned into window counts by a running sum per key and block of
+    windows (``windows_from_panes``), with work linear in the output.  The output itself is large
     (one row per window and key): a backfill job, not an interactive query.
     """
     clicks = typed_clicks(records, ["arrival_ms", "ts_ms", "ad_id"]).select(
@@ -448,7 +447,6 @@ def click_trend_history_of(records: DataFrame, length_ms: int = TREND_LENGTH_MS,
         bucket_end(F.col("arrival_ms"), slide_ms).alias("pane_end_ms"))
     panes = clicks.groupBy("ad_id", "minute", "pane_end_ms").agg(
         F.count(F.lit(1)).alias("clicks"))
-    panes = panes.repartition(spread_partitions(panes), "ad_id", "minute")
     windows = windows_from_panes(panes, length_ms, slide_ms, ["ad_id", "minute"])
     return windows.select("window_end_ms", "ad_id", "minute", "clicks")
 
