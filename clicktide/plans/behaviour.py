@@ -14,7 +14,7 @@ from clicktide.functions.clock import DAY_MS, HOUR_MS, day_of, floor_div, floor_
 from clicktide.operators.overlap import shared_owners
 from clicktide.operators.parse import typed_clicks
 from clicktide.operators.ranking import top_k
-from clicktide.operators.records import RECORD_KEYS
+from clicktide.operators.records import RECORD_KEYS, distinct_records
 from clicktide.operators.running_topk import running_changes, running_top_k
 from clicktide.operators.windows import bucket_start
 from clicktide.session import scratch_dir
@@ -56,27 +56,33 @@ def user_click_sessions(spark: SparkSession, base: str,
                         gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Visits of each user: clicks that follow one another within ``gap_ms``.
 
-    Clicks of one slot of ``gap_ms`` always belong to the same visit.  Only slots are put in
-    order, so even a user with a third of all clicks has few rows to order.
+    Clicks of one slot of ``gap_ms`` always belong to the same visit, so a slot becomes one row with
+    its different ads and areas.  Only slots are put in order, so even a user with a third of all
+    clicks has few rows to order.  Clicks are shuffled once by user and slot, and slots once by user.
     """
-    clicks = typed_clicks(read_table(spark, base, "ad_log"),
-                          ["ts_ms", "user_id", "ad_id", "area"])
-    parts = clicks.groupBy("user_id", floor_div(F.col("ts_ms"), gap_ms).alias("slot"), "ad_id",
-                           "area").agg(F.count(F.lit(1)).alias("clicks"),
-                                       F.min("ts_ms").alias("first"), F.max("ts_ms").alias("last"))
-    slots = parts.groupBy("user_id", "slot").agg(F.min("first").alias("first"),
-                                                 F.max("last").alias("last"))
+    clicks = typed_clicks(read_table(spark, base, "ad_log"), ["ts_ms", "user_id", "ad_id", "area"],
+                          dedupe=False).withColumn("slot", floor_div(F.col("ts_ms"), gap_ms))
+    # Copies of a record have the same user and slot.
+    slots = distinct_records(clicks.repartition("user_id", "slot")).groupBy("user_id", "slot").agg(
+        F.count(F.lit(1)).alias("clicks"), F.min("ts_ms").alias("first"), F.max("ts_ms").alias("last"),
+        F.collect_set("ad_id").alias("ads"), F.collect_set("area").alias("areas"))
     in_order = Window.partitionBy("user_id").orderBy("slot")
     pause = F.col("first") - F.lag("last").over(in_order)
     starts = slots.withColumn("start", F.when(pause.isNull() | (pause > gap_ms), F.col("first")))
-    visits = starts.select("user_id", "slot", F.last("start", ignorenulls=True).over(
-        in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("session_start_ms"))
-    per_pair = parts.join(visits, ["user_id", "slot"]).groupBy(
-        "user_id", "session_start_ms", "ad_id", "area").agg(
-        F.sum("clicks").alias("clicks"), F.max("last").alias("last"))
-    return per_pair.groupBy("user_id", "session_start_ms").agg(
+    visits = starts.withColumn("session_start_ms", F.last("start", ignorenulls=True).over(
+        in_order.rowsBetween(Window.unboundedPreceding, 0)))
+
+    def marked(names: str, is_ad: bool) -> F.Column:
+        return F.transform(names, lambda name: F.struct(F.lit(is_ad).alias("is_ad"), name.alias("name")))
+
+    seen = visits.select("user_id", "session_start_ms", "clicks", "last", F.posexplode(
+        F.concat(marked("ads", True), marked("areas", False))).alias("place", "of"))
+    # A slot's clicks count with its first name only.
+    per_name = seen.groupBy("user_id", "session_start_ms", "of.is_ad", "of.name").agg(
+        F.sum(F.when(F.col("place") == 0, F.col("clicks"))).alias("clicks"), F.max("last").alias("last"))
+    return per_name.groupBy("user_id", "session_start_ms").agg(
         F.max("last").alias("session_end_ms"), F.sum("clicks").cast("long").alias("clicks"),
-        F.count_distinct("ad_id").alias("ads"), F.count_distinct("area").alias("areas"))
+        F.count_if("is_ad").alias("ads"), F.count_if(~F.col("is_ad")).alias("areas"))
 
 
 def abuse_filtered_clicks(spark: SparkSession, base: str, max_clicks: int = 5,

@@ -80,3 +80,8 @@ def test_rank_changes_batch_by_batch(spark, name):
     got = [tuple(r) for r in plans.top_ads_rank_changes(spark, data_dir(name)).collect()]
     assert set(got) == want
     assert len(got) == len(want)
+
+
+def test_visits_shuffle_clicks_only_once(spark, sf001, capsys):
+    plans.user_click_sessions(spark, sf001).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
