@@ -23,8 +23,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from clicktide.llm.batches import text_parts
 from clicktide.llm.components import connected_components, stored
-from clicktide.llm.words import BLANKS, mix, slices, utf8, word_hashes
+from clicktide.llm.words import BLANKS, mix, slices, word_hashes
 from clicktide.sources.tables import read_table
 
 #: Words in a shingle, and the similarity in hundredths.
@@ -35,6 +36,8 @@ SHARED = 4
 FREQUENT = 100
 #: Counters of the table of frequencies, and how many are summed together.
 SLOTS, TOGETHER = 1 << 20, 1 << 12
+#: Texts whose words are hashed together; this takes about ten times their size.
+TOGETHER_BYTES = 1 << 20
 #: Bits of a set's marks.
 MARKS = 512
 FACTORS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -45,6 +48,10 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
 
     A text with fewer words has one shingle of them all; a text without words has none.
     """
+    return [own for part in slices([len(t) for t in texts], TOGETHER_BYTES) for own in _sets(texts[part])]
+
+
+def _sets(texts: list[bytes]) -> list[np.ndarray]:
     words, owner, _, _ = word_hashes(texts, BLANKS)
     bounds = np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
     runs = max(len(words) - WORDS + 1, 0)
@@ -89,10 +96,8 @@ def rough_counts(docs: DataFrame) -> np.ndarray:
     def count(batches):
         total = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            texts = utf8(batch.column(0).to_pylist())
-            for part in slices([len(t) for t in texts]):
-                total += np.bincount(slots(np.concatenate(shingle_sets(texts[part]))),
-                                     minlength=SLOTS)
+            for _, texts in text_parts(batch, 0):
+                total += np.bincount(slots(np.concatenate(shingle_sets(texts))), minlength=SLOTS)
         parts = total.reshape(-1, TOGETHER)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(len(parts)), pa.int64()), pa.array([p.tobytes() for p in parts])],
@@ -147,12 +152,11 @@ def describe(texts: list[bytes], levels: np.ndarray) -> list[tuple[int, int, int
 def add_sets(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     def run(batches):
         for batch in batches:
-            texts = utf8(batch.column(2).to_pylist())
-            for part in slices([len(t) for t in texts]):
-                size, key, shared, marked, prefix = zip(*describe(texts[part], levels))
+            for rows, texts in text_parts(batch, 2):
+                size, key, shared, marked, prefix = zip(*describe(texts, levels))
                 ends = np.cumsum([0] + [len(p) for p in prefix])
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(i).slice(part.start, part.stop - part.start) for i in (0, 1)),
+                    [rows.column(0), rows.column(1),
                      pa.array(size, pa.int64()), pa.array(key, pa.int64()), pa.array(shared, pa.int32()),
                      pa.array(marked, pa.list_(pa.int64())),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
@@ -188,13 +192,12 @@ def similar(pairs: DataFrame, facts: DataFrame, texts: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            columns = [utf8(batch.column(i).to_pylist()) for i in (2, 3)]
-            for part in slices([len(a) + len(b) for a, b in zip(*columns)]):
-                left, right = (shingle_sets(column[part]) for column in columns)
+            for rows, *columns in text_parts(batch, 2, 3):
+                left, right = map(shingle_sets, columns)
                 both = np.array([len(np.intersect1d(a, b, assume_unique=True))
                                  for a, b in zip(left, right)])
                 union = np.array([len(a) + len(b) for a, b in zip(left, right)]) - both
-                yield batch.slice(part.start, part.stop - part.start).select(["a", "b"]).filter(
+                yield rows.select(["a", "b"]).filter(
                     pa.array(100 * both >= SIMILARITY * union))
 
     return pairs.join(first, "a").join(second, "b").select(
@@ -229,10 +232,9 @@ def crowded_sets(texts: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            column = utf8(batch.column(2).to_pylist())
-            for part in slices([len(t) for t in column]):
+            for found, texts in text_parts(batch, 2):
                 rows, alone, levels, tokens = [], [], [], []
-                for row, own in enumerate(shingle_sets(column[part]), part.start):
+                for row, own in enumerate(shingle_sets(texts)):
                     count = counts[slots(own)]
                     level, last = count // step, len(own) - needed(len(own))
                     first = level <= np.partition(level, last)[last]
@@ -242,7 +244,7 @@ def crowded_sets(texts: DataFrame) -> DataFrame:
                     tokens.append(own[first].view(np.int64))
                 rows = pa.array(np.concatenate(rows))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows),
+                    [found.column(0).take(rows), found.column(1).take(rows),
                      *(pa.array(np.concatenate(c)) for c in (alone, levels, tokens))],
                     ["key", "size", "alone", "level", "token"])
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import pytest
 
@@ -87,6 +88,15 @@ def test_sets_differ_in_at_least_as_many_shingles_as_their_marks_in_bits():
             assert bits <= len(set(a.tolist()) ^ set(b.tolist()))
 
 
+def test_shingles_of_many_texts_take_little_memory():
+    texts = [b" ".join(b"w%d" % (i * j % 9973) for j in range(1000)) for i in range(2000)]
+    tracemalloc.start()
+    sets = jaccard.shingle_sets(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 2 * sum(s.nbytes for s in sets) + (32 << 20)
+
+
 def test_texts_of_unlike_candidates_are_not_moved(spark, monkeypatch):
     written = {}
 
